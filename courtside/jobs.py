@@ -156,7 +156,7 @@ def day_summary_extract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lines_of_night(spark: SparkSession, base: str) -> DataFrame:
-    return summary.lines_of_night_view(read_pages(spark, base)).where(F.col("lines").isNotNull())
+    return summary.lines_of_night_view(read_pages(spark, base))
 
 
 def mvp_leaders(spark: SparkSession, base: str) -> DataFrame:

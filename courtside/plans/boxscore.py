@@ -61,36 +61,38 @@ def box_links(pages: DataFrame) -> DataFrame:
 def box_pages(pages: DataFrame) -> DataFrame:
     """Per current box page: header cells, line rows and whether every number reads.
 
-    Adds ``has_table``, ``header`` (th texts), ``lines`` (td-cell arrays of the
-    rows after the header) and ``readable``.
+    Adds ``has_table``, ``header`` (th texts), ``__vals`` (one struct per line
+    row: team name and the Q1-Q4 and T numbers, NULL where unreadable) and
+    ``readable``.
+
+    The header positions are carried into every line as a struct field
+    (``arrays_zip`` with a repeated index struct) rather than referenced from
+    inside the array lambda: an outer column used in a lambda is inlined by the
+    optimizer and recomputed for every element.
     """
     cur = current_pages(pages, "box")
     table = H.table_by_id(H.strip_noise(F.col("html")), LINE_TABLE_ID)
     df = cur.withColumn("__rows", H.rows(table)).withColumn("has_table", table.isNotNull())
     df = df.withColumn("header", F.transform(H.th_cells(F.get(F.col("__rows"), 0)), lambda c: H.text(c, "")))
-    df = df.withColumn("lines", F.filter(F.transform(F.filter(F.col("__rows"), lambda x, i: i > 0), H.td_cells),
-                                         lambda c: F.size(c) > 0))
-    idx = {q: F.array_position(F.col("header"), q) for q in QUARTERS + [TOTAL]}
-
-    def value(cells: Column, q: str) -> Column:
-        return to_int(H.text(F.get(cells, (idx[q] - 1).cast("int")), ""))
-
-    all_found = F.lit(True)
-    for q in QUARTERS + [TOTAL]:
-        all_found = all_found & (idx[q] > 0)
-    numbers_ok = F.forall("lines", lambda c: value(c, "Q1").isNotNull() & value(c, "Q2").isNotNull()
-                          & value(c, "Q3").isNotNull() & value(c, "Q4").isNotNull()
-                          & value(c, TOTAL).isNotNull())
-    df = df.withColumn("readable", F.col("has_table") & all_found & F.coalesce(numbers_ok, F.lit(True)))
-    df = df.withColumn("__vals", F.transform(
-        "lines",
-        lambda c: F.struct(
+    df = df.withColumn("__lines", F.filter(F.transform(F.filter(F.col("__rows"), lambda x, i: i > 0), H.td_cells),
+                                           lambda c: F.size(c) > 0))
+    names = QUARTERS + [TOTAL]
+    df = df.withColumn("__idx", F.struct(*[F.array_position(F.col("header"), q).cast("int").alias(q) for q in names]))
+    df = df.withColumn("__all_found", F.forall(F.array(*[F.col("__idx")[q] > 0 for q in names]), lambda b: b))
+    zipped = F.arrays_zip(F.col("__lines").alias("c"),
+                          F.array_repeat(F.col("__idx"), F.size(F.col("__lines"))).alias("k"))
+
+    def line(z: Column) -> Column:
+        c, k = z["c"], z["k"]
+        return F.struct(
             H.ustrip(H.raw_text(F.get(c, 0))).alias("team_name"),
-            value(c, "Q1").alias("q1"), value(c, "Q2").alias("q2"),
-            value(c, "Q3").alias("q3"), value(c, "Q4").alias("q4"), value(c, TOTAL).alias("t"),
-        ),
-    ))
-    return df.drop("__rows", "html")
+            *[to_int(H.text(F.get(c, k[q] - 1), "")).alias(q.lower()) for q in names],
+        )
+
+    df = df.withColumn("__vals", F.transform(zipped, line))
+    numbers_ok = F.forall(F.col("__vals"), lambda v: F.greatest(*[v[q.lower()].isNull().cast("int") for q in names]) == 0)
+    df = df.withColumn("readable", F.col("has_table") & F.col("__all_found") & F.coalesce(numbers_ok, F.lit(True)))
+    return df.drop("__rows", "__lines", "__idx", "__all_found", "html")
 
 
 def line_scores(pages: DataFrame) -> DataFrame:
@@ -100,10 +102,13 @@ def line_scores(pages: DataFrame) -> DataFrame:
     and ``ot = T - h1 - h2`` when there was overtime, else 0. A page with any
     unreadable number gives no rows at all.
     """
-    bp = box_pages(pages).where(F.col("readable"))
+    # Exploding ``when(readable, lines)`` drops unreadable pages without a
+    # filter: a filter on the parsed flag would be pushed below the parsing
+    # projections and evaluate the whole parse a second time.
+    bp = box_pages(pages)
     x = bp.select(F.col("url").alias("box_url"), "page_date",
                   F.greatest(F.lit(0), F.size("header") - 6).cast("int").alias("ot_count"),
-                  F.posexplode("__vals").alias("__i", "v"))
+                  F.posexplode(F.when(F.col("readable"), F.col("__vals"))).alias("__i", "v"))
     h1 = F.col("v.q1") + F.col("v.q2")
     h2 = F.col("v.q3") + F.col("v.q4")
     return x.select(

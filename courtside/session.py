@@ -28,9 +28,18 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Turn on the settings the jobs are written for (adaptive execution, skew joins)."""
+    """Turn on the settings the jobs are written for.
+
+    Adaptive execution with skew-join splitting, dynamic partition overwrite,
+    and partition coalescing sized for page parsing: HTML compresses about
+    tenfold in a shuffle while parsing it is CPU-bound, so the default 1 MB
+    floor and 64 MB target would merge a stage's pages into a handful of
+    tasks. A smaller floor and target keep the parse spread over the cores.
+    """
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark

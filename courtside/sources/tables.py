@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside import schemas
+from courtside.session import tuned
 
 
 def _path(base: str, name: str) -> str:
@@ -17,7 +18,12 @@ def _path(base: str, name: str) -> str:
 
 
 def read_pages(spark: SparkSession, base: str) -> DataFrame:
-    """The raw page archive: one row per fetch, as the crawler landed it."""
+    """The raw page archive: one row per fetch, as the crawler landed it.
+
+    Applies the session settings the page jobs are sized for (see
+    :func:`courtside.session.tuned`).
+    """
+    tuned(spark)
     return spark.read.schema(schemas.RAW_PAGES).parquet(_path(base, "raw_pages"))
 
 
