@@ -19,7 +19,9 @@ from courtside.operators.resolve import dimension_conflicts as _dimension_confli
 from courtside.operators.resolve import team_lookup
 from courtside.plans import audit, boxscore, pages, reports, results, slate, slate_views, stats, summary
 from courtside.plans.loads import box_score_load, games_with_periods, results_load, schedule_load, team_stats_load
+from courtside.session import new_workspace
 from courtside.sources.tables import Inputs, read_aliases, read_arenas, read_pages, read_teams
+from courtside.streaming.pages import PageStreamLoad, landed_pages
 
 __all__ = ["results_load", "schedule_load", "box_score_load", "team_stats_load"]
 
@@ -298,3 +300,28 @@ def stat_season_average(spark: SparkSession, base: str) -> DataFrame:
 
 def stat_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return reports.stat_quantiles_approx(_stats(spark, base))
+
+
+# Streaming loads: the landed page files are read as a stream (all files not yet
+# processed, then stop); each micro-batch is merged by key.
+
+def stat_stream_load(spark: SparkSession, base: str) -> DataFrame:
+    """Stat pages streamed into the daily team statistics table."""
+    load = PageStreamLoad(spark, new_workspace(spark, "stat-stream"), base, tables=("team_daily_stats",))
+    load.run(landed_pages(base))
+    return load.stats.read()
+
+
+def incremental_page_load(spark: SparkSession, base: str) -> DataFrame:
+    """Games (with box scores), schedule and stats maintained from the page stream; row count per table."""
+    load = PageStreamLoad(spark, new_workspace(spark, "page-stream"), base,
+                          tables=("games", "day_schedule", "team_daily_stats"))
+    load.run(landed_pages(base))
+    return load.row_counts()
+
+
+def live_scoreboard(spark: SparkSession, base: str) -> DataFrame:
+    """Latest known state of every slate game row, maintained as polls arrive."""
+    load = PageStreamLoad(spark, new_workspace(spark, "scoreboard"), base, tables=("live_scoreboard",))
+    load.run(landed_pages(base))
+    return load.scoreboard.read().select("url", "row_pos", "completed", "score1", "score2", "as_of")
