@@ -10,30 +10,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from courtside.functions.html import ustrip
+from courtside.functions.memo import reused
 
 
+@reused
 def nonblank(c: Column) -> Column:
     """NULL for NULL or blank text, else the text itself."""
     return F.when(ustrip(c) != "", c)
 
 
+@reused
 def extract(c: Column, pattern: str, group: int = 1) -> Column:
     """``regexp_extract`` that gives NULL, not ``''``, when nothing matches."""
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, group))
 
 
+@reused
 def to_int(c: Column) -> Column:
     """Integer from text of optional sign and digits only, else NULL."""
     t = ustrip(c)
     return F.when(t.rlike(r"^[+-]?[0-9]{1,9}$"), t.cast("int"))
 
 
+@reused
 def to_double(c: Column) -> Column:
     """Double from decimal text only (no ``1d``, ``nan`` or ``inf``), else NULL."""
     t = ustrip(c)
     return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), t.cast("double"))
 
 
+@reused
 def clean_team_name(c: Column) -> Column:
     """Drop every ``(digits)`` seed with the white space before it, then trim.
 
@@ -42,22 +48,26 @@ def clean_team_name(c: Column) -> Column:
     return ustrip(F.regexp_replace(c, r"(?U)\s*\(\d+\)", ""))
 
 
+@reused
 def clean_rank(c: Column) -> Column:
     """Rank text for storage: NULL, blank, ``nan`` and ``None`` become ``NR``."""
     t = ustrip(c)
     return F.when(c.isNull() | (t == "") | t.isin("nan", "None"), F.lit("NR")).otherwise(t)
 
 
+@reused
 def season_start(d: Column) -> Column:
     """Year a season starts: the date's year from July on, else the year before."""
     return F.when(F.month(d) >= 7, F.year(d)).otherwise(F.year(d) - 1)
 
 
+@reused
 def stat_value(c: Column) -> Column:
     """Stat text to a number: ``38.2%`` is 38.2, ``14`` is 14.0; ``--`` is NULL."""
     return to_double(F.regexp_replace(c, "%", ""))
 
 
+@reused
 def league_of(url: Column) -> Column:
     """League number from the ``lg=`` query parameter of a page address."""
     return F.regexp_extract(url, r"[?&]lg=(\d+)", 1).try_cast("int")
@@ -86,6 +96,7 @@ def _horner(coeffs: list[float], x: Column, tail: float | None = None) -> Column
     return acc
 
 
+@reused
 def probit(p: Column) -> Column:
     """Standard normal quantile of ``p`` for 0 < p < 1, NULL outside."""
     q_mid = p - F.lit(0.5)
@@ -109,11 +120,13 @@ SPREAD_SCALE = 11.06
 SPREAD_PROB_CUTOFF = 0.97
 
 
+@reused
 def win_fraction(win_probability: Column) -> Column:
     """``'75%'`` or ``'99.7%'`` as a fraction (0.75, 0.997); NULL otherwise."""
     return to_double(F.regexp_replace(win_probability, "%$", "")) / F.lit(100.0)
 
 
+@reused
 def implied_spread(win_probability: Column, predicted_score: Column) -> Column:
     """Underdog's spread ``s``; the favourite's is ``0.0 - s``.
 
@@ -136,6 +149,7 @@ MONTHS = ["January", "February", "March", "April", "May", "June", "July",
           "August", "September", "October", "November", "December"]
 
 
+@reused
 def page_mmdd(heading_text: Column) -> Column:
     """``'for Saturday, January 18th'`` to ``'01-18'``; NULL when unreadable.
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from courtside.functions.memo import reused
+
 # Named and numeric HTML entities decoded after tags are removed, as
 # (entity, character) pairs. ``&amp;`` is applied last so that ``&amp;lt;``
 # decodes to the text ``&lt;`` and not to ``<``.
@@ -46,6 +48,7 @@ ENTITIES = [
 _CUT = "<_/>"
 
 
+@reused
 def decode_entities(c: Column) -> Column:
     """Decode the HTML entities in ``ENTITIES``; ``&amp;`` goes last."""
     for entity, char in ENTITIES:
@@ -53,11 +56,13 @@ def decode_entities(c: Column) -> Column:
     return c
 
 
+@reused
 def ustrip(c: Column) -> Column:
     """Trim Unicode white space (tabs, no-break spaces) from both ends."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
+@reused
 def strip_noise(html: Column) -> Column:
     """Remove comments, scripts and style blocks, which never hold table text."""
     return F.regexp_replace(
@@ -65,6 +70,7 @@ def strip_noise(html: Column) -> Column:
     )
 
 
+@reused
 def table_by_id(html: Column, table_id: str) -> Column:
     """Markup of the first ``<table id=...>`` with that id, or NULL if absent."""
     return F.nullif(
@@ -75,11 +81,13 @@ def table_by_id(html: Column, table_id: str) -> Column:
     )
 
 
+@reused
 def first_table(html: Column) -> Column:
     """Markup of the first ``<table>`` of the page, or NULL if the page has none."""
     return F.nullif(F.regexp_extract(html, r"(?is)(<table\b.*?(?:</table\s*>|$))", 1), F.lit(""))
 
 
+@reused
 def tbody(table: Column) -> Column:
     """Inner markup of the table's ``<tbody>``, or NULL when it has none."""
     return F.when(
@@ -88,6 +96,7 @@ def tbody(table: Column) -> Column:
     )
 
 
+@reused
 def rows(markup: Column) -> Column:
     """The ``<tr>`` rows of a table body, in page order, as markup strings.
 
@@ -98,6 +107,7 @@ def rows(markup: Column) -> Column:
     return F.filter(parts, lambda x, i: i > 0)
 
 
+@reused
 def cells(row: Column) -> Column:
     """Cells of one row as ``struct<tag, html>``; a cell ends at the next cell.
 
@@ -119,32 +129,38 @@ def cells(row: Column) -> Column:
     )
 
 
+@reused
 def td_cells(row: Column) -> Column:
     """Only the ``td`` cells' inner markup of a row."""
     return F.transform(F.filter(cells(row), lambda c: c["tag"] == "td"), lambda c: c["html"])
 
 
+@reused
 def th_cells(row: Column) -> Column:
     """Only the ``th`` cells' inner markup of a row."""
     return F.transform(F.filter(cells(row), lambda c: c["tag"] == "th"), lambda c: c["html"])
 
 
+@reused
 def text_nodes(markup: Column) -> Column:
     """All text nodes of a fragment, decoded, in order (may be blank)."""
     return F.transform(F.split(markup, r"<[^>]*>"), decode_entities)
 
 
+@reused
 def text(markup: Column, sep: str = "") -> Column:
     """Text of a fragment: each node trimmed, blank nodes dropped, joined by ``sep``."""
     nodes = F.transform(text_nodes(markup), ustrip)
     return F.array_join(F.filter(nodes, lambda x: x != ""), sep)
 
 
+@reused
 def raw_text(markup: Column) -> Column:
     """Text of a fragment with tags removed and nothing trimmed."""
     return decode_entities(F.regexp_replace(markup, r"<[^>]*>", ""))
 
 
+@reused
 def own_text_nodes(markup: Column) -> Column:
     """Text nodes that are direct children of the fragment, in order.
 
@@ -160,17 +176,20 @@ def own_text_nodes(markup: Column) -> Column:
     return F.transform(nodes, decode_entities)
 
 
+@reused
 def own_text(markup: Column, sep: str = " ") -> Column:
     """Direct-child text nodes, trimmed, blank ones dropped, joined by ``sep``."""
     nodes = F.transform(own_text_nodes(markup), ustrip)
     return F.array_join(F.filter(nodes, lambda x: x != ""), sep)
 
 
+@reused
 def elements(markup: Column, tag: str) -> Column:
     """Whole ``<tag ...>...</tag>`` elements of a fragment, in order."""
     return F.regexp_extract_all(markup, F.lit(rf"(?is)(<{tag}\b[^>]*>.*?</{tag}\s*>)"), 1)
 
 
+@reused
 def attr(element: Column, name: str) -> Column:
     """Value of one attribute of an element's opening tag (NULL if missing)."""
     return F.nullif(
@@ -178,6 +197,7 @@ def attr(element: Column, name: str) -> Column:
     )
 
 
+@reused
 def inner(element: Column) -> Column:
     """Inner markup of a whole element."""
     return F.regexp_replace(
@@ -185,6 +205,7 @@ def inner(element: Column) -> Column:
     )
 
 
+@reused
 def links(markup: Column) -> Column:
     """Links of a fragment as ``struct<href, html, tail>``.
 
@@ -204,6 +225,7 @@ def links(markup: Column) -> Column:
     )
 
 
+@reused
 def spans(markup: Column) -> Column:
     """Spans of a fragment as ``struct<classes array<string>, style, html>``."""
     return F.transform(
@@ -216,6 +238,7 @@ def spans(markup: Column) -> Column:
     )
 
 
+@reused
 def first_span_with_class(markup: Column, cls: str) -> Column:
     """Inner markup of the first span carrying the whole class name ``cls``."""
     return F.get(
@@ -227,6 +250,7 @@ def first_span_with_class(markup: Column, cls: str) -> Column:
     )
 
 
+@reused
 def spans_with_class(markup: Column, cls: str) -> Column:
     """Inner markup of every span carrying the whole class name ``cls``."""
     return F.transform(

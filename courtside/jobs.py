@@ -17,7 +17,7 @@ from courtside.operators.merge import merge_games
 from courtside.operators.resolve import arena_lookup as _arena_lookup
 from courtside.operators.resolve import dimension_conflicts as _dimension_conflicts
 from courtside.operators.resolve import team_lookup
-from courtside.plans import audit, boxscore, pages, reports, results, slate, slate_views, stats, summary
+from courtside.plans import audit, boxscore, models, pages, ratings, reports, results, slate, slate_views, stats, summary
 from courtside.plans.loads import box_score_load, games_with_periods, results_load, schedule_load, team_stats_load
 from courtside.session import new_workspace
 from courtside.sources.tables import Inputs, read_aliases, read_arenas, read_pages, read_teams
@@ -275,6 +275,21 @@ def conference_standings(spark: SparkSession, base: str) -> DataFrame:
         results.build_results(inp, results.resolved_games(inp, g), keep_source=True), g)
 
 
+def margin_ratings(spark: SparkSession, base: str) -> DataFrame:
+    return ratings.margin_ratings(_games(spark, base))
+
+
+def win_model_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Win probability of the home or favoured team from prior-season ratings; held-out season scores."""
+    games = _games(spark, base)
+    return models.win_model_fit(games, ratings.margin_ratings(games))
+
+
+def total_points_model(spark: SparkSession, base: str) -> DataFrame:
+    """Game total points from both teams' latest stats and predicted possessions; held-out season scores."""
+    return models.total_points_model(_games(spark, base), _stats(spark, base))
+
+
 # Stat reports.
 
 def stat_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -74,3 +74,41 @@ def dimension_conflicts(teams: DataFrame, aliases: DataFrame, arenas: DataFrame)
         .select(F.lit("arena").alias("source"), "name", "ids")
     )
     return t.unionByName(a)
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what
+# the lookups above return; tests compare the Spark jobs with it.
+
+def _team_lookup_sql(alias_prio: int, team_prio: int) -> str:
+    return f"""
+WITH names AS (
+  SELECT team_name AS name, team_id, {team_prio} AS prio FROM teams WHERE team_id IS NOT NULL
+  UNION ALL
+  SELECT alias_name, canonical_team_id, {alias_prio} FROM team_aliases WHERE canonical_team_id IS NOT NULL
+)
+SELECT name, max(team_id) AS team_id
+FROM (SELECT *, max(prio) OVER (PARTITION BY name) AS top FROM names WHERE name IS NOT NULL)
+WHERE prio = top
+GROUP BY name
+"""
+
+
+TEAM_LOOKUP_ALIAS_WINS_SQL = _team_lookup_sql(alias_prio=1, team_prio=0)
+TEAM_LOOKUP_TEAM_WINS_SQL = _team_lookup_sql(alias_prio=0, team_prio=1)
+
+ARENA_LOOKUP_SQL = """
+SELECT arena_name, min(arena_id) AS arena_id, arg_min(team_id, arena_id) AS team_id, count(*) AS rows
+FROM arenas WHERE arena_name IS NOT NULL
+GROUP BY arena_name
+"""
+
+DIMENSION_CONFLICTS_SQL = """
+SELECT 'team' AS source, name, list_sort(list(DISTINCT id)) AS ids
+FROM (SELECT team_name AS name, team_id AS id FROM teams
+      UNION ALL SELECT alias_name, canonical_team_id FROM team_aliases)
+WHERE id IS NOT NULL
+GROUP BY name HAVING count(DISTINCT id) >= 2
+UNION ALL
+SELECT 'arena', arena_name, list_sort(list(DISTINCT arena_id))
+FROM arenas GROUP BY arena_name HAVING count(DISTINCT arena_id) >= 2
+"""

@@ -138,3 +138,42 @@ def test_stat_daily_rank_and_change(spark):
     assert ranks == {(1, 1): 3, (2, 1): 1, (3, 1): 1, (4, 1): None, (1, 3): 1}
     change = {(r["team_id"], r["stat_date"].day): r["change"] for r in reports.stat_change(stats).collect()}
     assert change[(1, 3)] == pytest.approx(1.5) and change[(1, 1)] is None
+
+
+def test_margin_ratings_solve_least_squares(spark):
+    import numpy as np
+
+    from courtside.plans.ratings import margin_ratings
+
+    rows = made_up_games(n_days=25, teams=8, seed=11)
+    # A second group of teams that never meets the first.
+    rows += [("x1", dt.date(2023, 12, 1), 20, 21, 70, 60, None, 2024),
+             ("x2", dt.date(2023, 12, 2), 21, 22, 66, 65, None, 2024),
+             ("x3", dt.date(2023, 12, 3), 22, 20, 80, 71, None, 2024)]
+    got = {(r["season"], r["team_id"]): r["rating"]
+           for r in margin_ratings(spark.createDataFrame(rows, GAMES_SCHEMA)).collect()}
+    teams = sorted({t for r in rows for t in (r[2], r[3])})
+    index = {t: i for i, t in enumerate(teams)}
+    a = np.zeros((len(rows), len(teams)))
+    y = np.zeros(len(rows))
+    for k, r in enumerate(rows):
+        a[k, index[r[2]]], a[k, index[r[3]]], y[k] = 1.0, -1.0, r[4] - r[5]
+    exact = np.linalg.lstsq(a, y, rcond=None)[0]  # minimum norm: zero mean per connected group
+    for t in teams:
+        assert got[(2024, t)] == pytest.approx(exact[index[t]], rel=1e-6, abs=1e-6)
+
+
+def test_latest_stats_before_takes_the_last_earlier_value(spark):
+    from courtside.plans.models import latest_stats_before
+
+    games = spark.createDataFrame([("g1", dt.date(2024, 1, 10), 1, 2), ("g2", dt.date(2024, 1, 12), 2, 1)],
+                                  "game_id string, game_date date, winner_id bigint, loser_id bigint")
+    rows = [(1, "three-point-pct", 30.0, dt.date(2024, 1, 8)), (1, "three-point-pct", 31.0, dt.date(2024, 1, 10)),
+            (1, "three-point-pct", None, dt.date(2024, 1, 11)), (2, "three-point-pct", 40.0, dt.date(2024, 1, 12)),
+            (2, "free-throw-pct", 70.0, dt.date(2024, 1, 1))]
+    stats = spark.createDataFrame(rows, "team_id bigint, stat_name string, stat_value double, stat_date date")
+    got = {(r["game_id"], r["side"]): (r["three_point_pct"], r["free_throw_pct"])
+           for r in latest_stats_before(games, stats).collect()}
+    # Same-day values are not known before tip-off; a NULL value does not hide an earlier one.
+    assert got == {("g1", 1): (30.0, None), ("g1", 2): (None, 70.0),
+                   ("g2", 1): (None, 70.0), ("g2", 2): (31.0, None)}
