@@ -143,7 +143,7 @@ def game_label(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scores_after_links(spark: SparkSession, base: str) -> DataFrame:
-    return slate_views.scores_after_links(_slate(spark, base).where(F.col("completed")))
+    return slate_views.scores_after_links(_slate(spark, base))
 
 
 def home_or_neutral(spark: SparkSession, base: str) -> DataFrame:
@@ -279,6 +279,10 @@ def margin_ratings(spark: SparkSession, base: str) -> DataFrame:
     return ratings.margin_ratings(_games(spark, base))
 
 
+def elo_ratings(spark: SparkSession, base: str) -> DataFrame:
+    return ratings.elo_ratings(_games(spark, base))
+
+
 def win_model_fit(spark: SparkSession, base: str) -> DataFrame:
     """Win probability of the home or favoured team from prior-season ratings; held-out season scores."""
     games = _games(spark, base)

@@ -85,3 +85,70 @@ def margin_ratings(games: DataFrame) -> DataFrame:
     edges.unpersist()
     nodes.unpersist()
     return vec.select("team_id", "season", F.col("x").alias("rating"), F.col("games").cast("long").alias("games"))
+
+
+# Elo: every team starts each season at this rating; a game moves the winner
+# up and the loser down by K × (1 − expected score of the winner).
+ELO_START = 1500.0
+ELO_K = 20.0
+ELO_SCALE = 400.0
+
+
+def team_groups(games: DataFrame) -> DataFrame:
+    """``(season, team_id, group_id)``: connected groups of teams that played each other.
+
+    Minimum-label propagation over the season's games graph: every team takes
+    the smallest label among itself and its opponents until nothing changes.
+    Each round is a join and an aggregation; the number of rounds is the
+    longest shortest path inside a group. Lineage is cut every round.
+    """
+    edges = games.select("season", F.col("winner_id").alias("a"), F.col("loser_id").alias("b")).unionByName(
+        games.select("season", F.col("loser_id").alias("a"), F.col("winner_id").alias("b"))).distinct().persist()
+    labels = edges.select("season", F.col("a").alias("team_id")).distinct().withColumn(
+        "group_id", F.col("team_id")).checkpoint(eager=True)
+    while True:
+        reach = edges.join(labels.select("season", F.col("team_id").alias("b"), F.col("group_id").alias("gb")),
+                           ["season", "b"]).groupBy("season", F.col("a").alias("team_id")).agg(
+            F.min("gb").alias("gn"))
+        nxt = labels.join(reach, ["season", "team_id"], "left").select(
+            "season", "team_id", F.least(F.col("group_id"), F.coalesce(F.col("gn"), F.col("group_id"))).alias("group_id"),
+            (F.col("gn") < F.col("group_id")).alias("moved")).checkpoint(eager=True)
+        changed = nxt.where(F.col("moved")).limit(1).count()
+        labels = nxt.drop("moved")
+        if changed == 0:
+            break
+    edges.unpersist()
+    return labels
+
+
+def _elo_group(pdf):
+    """Sequential Elo over one group's season, games already in order."""
+    import pandas as pd
+
+    pdf = pdf.sort_values(["game_date", "game_id"])
+    rating: dict[int, float] = {}
+    played: dict[int, int] = {}
+    for w, l in zip(pdf["winner_id"].tolist(), pdf["loser_id"].tolist()):
+        rw, rl = rating.get(w, ELO_START), rating.get(l, ELO_START)
+        change = ELO_K * (1.0 - 1.0 / (1.0 + 10.0 ** ((rl - rw) / ELO_SCALE)))
+        rating[w], rating[l] = rw + change, rl - change
+        played[w], played[l] = played.get(w, 0) + 1, played.get(l, 0) + 1
+    season = int(pdf["season"].iloc[0])
+    return pd.DataFrame({"team_id": list(rating), "season": season, "elo": list(rating.values()),
+                         "games": [played[t] for t in rating]})
+
+
+def elo_ratings(games: DataFrame) -> DataFrame:
+    """``(team_id, season, elo, games)``: each team's Elo after its last game of the season.
+
+    Games are applied one by one in order of date, then game id. Teams in
+    different connected groups never affect each other, so each group's
+    season is an independent sequence, run as one pandas task per group:
+    the largest task is one league's season, not the archive.
+    """
+    g = games.select("season", "game_date", "game_id", "winner_id", "loser_id")
+    groups = team_groups(g)
+    keyed = g.join(groups.select("season", F.col("team_id").alias("winner_id"), "group_id"),
+                   ["season", "winner_id"])
+    return keyed.groupBy("season", "group_id").applyInPandas(
+        _elo_group, "team_id bigint, season int, elo double, games bigint").select("team_id", "season", "elo", "games")

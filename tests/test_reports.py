@@ -177,3 +177,24 @@ def test_latest_stats_before_takes_the_last_earlier_value(spark):
     # Same-day values are not known before tip-off; a NULL value does not hide an earlier one.
     assert got == {("g1", 1): (30.0, None), ("g1", 2): (None, 70.0),
                    ("g2", 1): (None, 70.0), ("g2", 2): (31.0, None)}
+
+
+def test_elo_ratings_match_a_sequential_pass(spark):
+    from courtside.plans.ratings import elo_ratings
+
+    rows = made_up_games(n_days=30, teams=6, seed=5)
+    rows += [("x1", dt.date(2023, 12, 1), 20, 21, 70, 60, None, 2024),
+             ("x2", dt.date(2023, 12, 1), 22, 23, 66, 65, None, 2024),
+             ("x3", dt.date(2023, 12, 3), 21, 22, 80, 71, None, 2025)]
+    expect, played = {}, defaultdict(int)
+    for gid, d, w, l, _, _, _, season in sorted(rows, key=lambda r: (r[7], r[1], r[0])):
+        rw, rl = expect.get((w, season), 1500.0), expect.get((l, season), 1500.0)
+        change = 20.0 * (1 - 1 / (1 + 10 ** ((rl - rw) / 400)))
+        expect[(w, season)], expect[(l, season)] = rw + change, rl - change
+        played[(w, season)] += 1
+        played[(l, season)] += 1
+    got = {(r["team_id"], r["season"]): (r["elo"], r["games"])
+           for r in elo_ratings(spark.createDataFrame(rows, GAMES_SCHEMA)).collect()}
+    assert set(got) == set(expect)
+    for k, v in expect.items():
+        assert got[k][0] == pytest.approx(v) and got[k][1] == played[k]
