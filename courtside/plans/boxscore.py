@@ -95,7 +95,7 @@ def box_pages(pages: DataFrame) -> DataFrame:
     return df.drop("__rows", "__lines", "__idx", "__all_found", "html")
 
 
-def line_scores(pages: DataFrame) -> DataFrame:
+def line_scores(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Per-team period scores of every readable box page.
 
     ``h1 = Q1 + Q2``, ``h2 = Q3 + Q4``, ``ot_count = max(0, header cells - 6)``
@@ -105,7 +105,7 @@ def line_scores(pages: DataFrame) -> DataFrame:
     # Exploding ``when(readable, lines)`` drops unreadable pages without a
     # filter: a filter on the parsed flag would be pushed below the parsing
     # projections and evaluate the whole parse a second time.
-    bp = box_pages(pages)
+    bp = box_pages(pages) if parsed is None else parsed
     x = bp.select(F.col("url").alias("box_url"), "page_date",
                   F.greatest(F.lit(0), F.size("header") - 6).cast("int").alias("ot_count"),
                   F.posexplode(F.when(F.col("readable"), F.col("__vals"))).alias("__i", "v"))
@@ -139,7 +139,7 @@ def box_games(inp: Inputs) -> DataFrame:
     return links.join(parsed, "box_url", "inner")
 
 
-def period_updates(inp: Inputs, games: DataFrame) -> DataFrame:
+def period_updates(inp: Inputs, games: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Period scores for stored games, sides aligned to the stored team order.
 
     One row per stored game that a parsed box page matches: the six period
@@ -147,7 +147,7 @@ def period_updates(inp: Inputs, games: DataFrame) -> DataFrame:
     """
     lookup = small(team_lookup(inp.teams, inp.aliases, alias_wins=True))
     links = resolved_box_links(inp)
-    lines = line_scores(inp.pages)
+    lines = line_scores(inp.pages) if lines is None else lines
     stored = games.select("game_id", "game_date", F.col("team1_id").alias("g1"), F.col("team2_id").alias("g2"),
                           F.least("team1_id", "team2_id").alias("lo"),
                           F.greatest("team1_id", "team2_id").alias("hi"))
@@ -192,9 +192,9 @@ def apply_period_updates(games: DataFrame, updates: DataFrame) -> DataFrame:
     return out.drop("__hit", *[f"__u_{c}" for c in PERIOD_COLUMNS + ["ot_count"]])
 
 
-def line_scores_rejects(pages: DataFrame) -> DataFrame:
+def line_scores_rejects(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Box pages that cannot be loaded, with a reason."""
-    bp = box_pages(pages)
+    bp = box_pages(pages) if parsed is None else parsed
     return bp.where(~F.col("readable")).select(
         F.lit("box").alias("pipeline"), "page_date", "url", F.lit(None).cast("int").alias("row_pos"),
         F.when(~F.col("has_table"), F.lit("no_table")).otherwise(F.lit("bad_number")).alias("reject_reason"),
