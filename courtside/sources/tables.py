@@ -8,6 +8,7 @@ instead of changing a column's meaning, and Catalyst can push filters on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside import schemas
 from courtside.session import tuned
@@ -49,3 +50,26 @@ class Inputs:
         self.teams = read_teams(spark, base)
         self.aliases = read_aliases(spark, base)
         self.arenas = read_arenas(spark, base)
+
+
+def read_html_files(spark: SparkSession, path: str, kind: str, address: str | None = None) -> DataFrame:
+    """Pages saved as loose HTML files, as rows of the page archive.
+
+    Each file under ``path`` (a folder or glob) is one fetch, read whole:
+    ``fetched_at`` is the file's modification time and ``url`` the file's
+    address, or ``address`` with ``{name}`` replaced by the file name without
+    its extension when the files were named after what they hold. The
+    requested date is read from a ``d=`` or ``date=`` parameter, or a
+    ``YYYY-MM-DD`` in the name; the stat from a ``/stat/<name>`` address.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("html"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("modified"))
+    name = F.regexp_extract(F.col("file"), r"([^/]+?)(?:\.[A-Za-z0-9]+)?$", 1)
+    url = F.col("file") if address is None else F.replace(F.lit(address), F.lit("{name}"), name)
+    day = F.coalesce(F.nullif(F.regexp_extract(url, r"[?&](?:d|date)=(\d{4}-\d{2}-\d{2})", 1), F.lit("")),
+                     F.nullif(F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})", 1), F.lit("")))
+    stat = F.nullif(F.regexp_extract(url, r"/stat/([^/?#]+)", 1), F.lit(""))
+    return files.select(
+        F.lit(kind).alias("kind"), url.alias("url"), F.try_to_date(day, "yyyy-MM-dd").alias("page_date"),
+        stat.alias("stat_name"), F.col("modified").cast("timestamp_ntz").alias("fetched_at"), "html")

@@ -70,3 +70,19 @@ def test_season_starts_in_july(spark):
     df = spark.createDataFrame([("2024-06-30",), ("2024-07-01",), ("2025-03-20",)], "d string")
     got = [r["s"] for r in df.select(season_start(F.to_date("d")).alias("s")).collect()]
     assert got == [2023, 2024, 2024]
+
+
+def test_loose_html_files_become_archive_rows(spark, tmp_path):
+    from courtside.sources.tables import read_html_files
+
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    (folder / "2024-03-17.html").write_text("<html><body>Sorry, no games today.</body>\n</html>")
+    (folder / "2024-03-18.html").write_text("<html><table id=\"fanmatch-table\"></table></html>")
+    rows = read_html_files(spark, str(folder), "slate",
+                           "https://ratings.example/games.html?d={name}&lg=0").orderBy("url").collect()
+    assert [r["url"] for r in rows] == ["https://ratings.example/games.html?d=2024-03-17&lg=0",
+                                        "https://ratings.example/games.html?d=2024-03-18&lg=0"]
+    assert [str(r["page_date"]) for r in rows] == ["2024-03-17", "2024-03-18"]
+    assert rows[0]["html"].endswith("</html>") and "\n" in rows[0]["html"]
+    assert all(r["kind"] == "slate" and r["fetched_at"] is not None and r["stat_name"] is None for r in rows)
