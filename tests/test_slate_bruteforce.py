@@ -114,3 +114,104 @@ def test_completed_games_match_an_independent_parser(spark, data_dir, folder):
     expect = expected_completed(base)
     assert len(expect) > 0
     assert got == expect
+
+
+class TableReader(HTMLParser):
+    """Rows of one table (by id, or the first table) as lists of (tag, text nodes) cells."""
+
+    def __init__(self, table_id: str | None):
+        super().__init__(convert_charrefs=True)
+        self.table_id = table_id
+        self.skip = 0
+        self.state = "before"
+        self.rows: list[list[tuple[str, list[str]]]] = []
+        self.cell: list[str] | None = None
+
+    def handle_starttag(self, tag, attrs):
+        a = dict(attrs)
+        if tag in ("script", "style"):
+            self.skip += 1
+        elif tag == "table" and self.state == "before" and (self.table_id is None or a.get("id") == self.table_id):
+            self.state = "in"
+        elif tag == "tr" and self.state == "in":
+            self.rows.append([])
+            self.cell = None
+        elif tag in ("td", "th") and self.state == "in" and self.rows:
+            self.cell = []
+            self.rows[-1].append((tag, self.cell))
+
+    def handle_endtag(self, tag):
+        if tag in ("script", "style"):
+            self.skip -= 1
+        elif tag in ("td", "th"):
+            self.cell = None
+        elif tag == "table" and self.state == "in":
+            self.state = "after"
+
+    def handle_data(self, data):
+        if not self.skip and self.cell is not None:
+            self.cell.append(data)
+
+
+def newest_pages(base: str, kind: str) -> dict[str, dict]:
+    newest: dict[str, dict] = {}
+    for p in pq.read_table(f"{base}/raw_pages.parquet").to_pylist():
+        if p["kind"] == kind and p["html"] is not None:
+            cur = newest.get(p["url"])
+            if cur is None or (p["fetched_at"], p["html"]) > (cur["fetched_at"], cur["html"]):
+                newest[p["url"]] = p
+    return newest
+
+
+def as_int(t: str):
+    return int(t) if re.fullmatch(r"[+-]?\d{1,9}", t) else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_line_scores_match_an_independent_parser(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    expect = set()
+    for url, p in newest_pages(base, "box").items():
+        r = TableReader("linescore-table2")
+        r.feed(p["html"])
+        if not r.rows:
+            continue
+        header = [text(c) for tag, c in r.rows[0] if tag == "th"]
+        if not all(q in header for q in ("Q1", "Q2", "Q3", "Q4", "T")):
+            continue
+        lines = [[text(c) for tag, c in row if tag == "td"] for row in r.rows[1:]]
+        lines = [line for line in lines if line]
+        idx = {q: header.index(q) for q in ("Q1", "Q2", "Q3", "Q4", "T")}
+        vals = [{q: as_int(line[i]) if i < len(line) else None for q, i in idx.items()} for line in lines]
+        if any(v is None for line in vals for v in line.values()):
+            continue
+        ot_count = max(0, len(header) - 6)
+        for pos, (line, v) in enumerate(zip(lines, vals), start=1):
+            h1, h2 = v["Q1"] + v["Q2"], v["Q3"] + v["Q4"]
+            expect.add((url, pos, line[0], h1, h2, v["T"] - h1 - h2 if ot_count else 0, ot_count))
+    got = {(r["box_url"], r["row_pos"], r["team_name"], r["h1"], r["h2"], r["ot"], r["ot_count"])
+           for r in jobs.line_scores(spark, base).collect()}
+    assert len(expect) > 0
+    assert got == expect
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stat_rows_match_an_independent_parser(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    expect = set()
+    for url, p in newest_pages(base, "stat").items():
+        r = TableReader(None)
+        r.feed(p["html"])
+        if not r.rows:
+            continue
+        header = [text(c) for tag, c in r.rows[0] if tag == "th"]
+        if "Team" not in header:
+            continue
+        t = header.index("Team")
+        lines = [[text(c) for tag, c in row if tag == "td"] for row in r.rows]
+        lines = [line for line in lines if line]
+        for pos, line in enumerate(lines, start=1):
+            expect.add((url, pos, line[t] if t < len(line) else None, line[2] if len(line) > 2 else None))
+    got = {(r["url"], r["row_pos"], r["team"], r["value"]) for r in jobs.stat_rows(spark, base).collect()}
+    assert len(expect) > 0
+    assert got == expect
