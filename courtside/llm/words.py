@@ -85,27 +85,32 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tu
     return mix((total[ends] - total[starts]) * down[starts]), firsts
 
 
-def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield (row, sorted distinct hashes of its ``width``-word shingles) for every text.
+def shingle_runs(column: pa.Array, width: int = 5, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, hashes, bounds): the ``width``-word shingles of some texts, in text order.
 
-    A text with fewer words has its whole sequence as one shingle; one
-    without words has none.
+    Text ``first row + i`` has the hashes from bounds[i] to bounds[i + 1]. A text
+    with fewer words has its whole sequence as one shingle; one without words
+    has none.
     """
     factors = mix(np.arange(11, 11 + width, dtype=np.uint64)) | np.uint64(1)
-    for first, end, data, offsets in text_chunks(column):
+    for first, _, data, offsets in text_chunks(column, max_bytes):
         words, firsts = word_hashes(data, offsets)
-        n = max(0, len(words) - width + 1)
-        rolled = np.zeros(n, np.uint64)
+        padded = np.concatenate((words, np.zeros(width, np.uint64)))
+        rolled = np.zeros(len(words), np.uint64)
         for j, factor in enumerate(factors):
-            rolled += words[j : j + n] * factor
-        rolled = mix(rolled)
-        for row in range(end - first):
-            a, b = int(firsts[row]), int(firsts[row + 1])
-            if b - a >= width:
-                found = np.sort(rolled[a : b - width + 1])
-                yield first + row, found[np.concatenate(([True], found[1:] != found[:-1]))]
-            elif b > a:
-                short = (words[a:b] * factors[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
-                yield first + row, mix(np.array([short], np.uint64))
-            else:
-                yield first + row, np.zeros(0, np.uint64)
+            rolled += padded[j : j + len(words)] * factor
+        sizes = np.diff(firsts)
+        counts = np.where(sizes >= width, sizes - width + 1, np.minimum(sizes, 1))
+        bounds = np.concatenate(([0], np.cumsum(counts)))
+        flat = rolled[np.arange(bounds[-1]) - np.repeat(bounds[:-1] - firsts[:-1], counts)]
+        for i in np.flatnonzero((sizes > 0) & (sizes < width)):
+            flat[bounds[i]] = (words[firsts[i] : firsts[i + 1]] * factors[: sizes[i]]).sum(dtype=np.uint64) + np.uint64(sizes[i])
+        yield first, mix(flat), bounds
+
+
+def shingle_sets(column: pa.Array, width: int = 5) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield (row, sorted distinct shingle hashes) for every text of the column."""
+    for first, hashes, bounds in shingle_runs(column, width):
+        for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True), first):
+            found = np.sort(hashes[a:b])
+            yield row, found[np.concatenate(([True], found[1:] != found[:-1]))] if b > a else found
