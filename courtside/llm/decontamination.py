@@ -11,12 +11,12 @@ benchmark is a set of questions put to all texts, in parts of bounded size.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ RADIUS, BLOCKS = 15, 4
 STRIDE = 2  # shingles from one window to the next
 MAX_ITEMS = 2_000  # in one part of the benchmark
 CHUNK_BYTES = 1 << 17
-HIT = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("start", pa.int64()), ("similarity", pa.float64())])
+PASSAGES = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("similarity", pa.float64())]))
 
 
 def _votes(hashes: np.ndarray) -> np.ndarray:
@@ -125,36 +125,43 @@ def _search(texts: pa.Array, index: list[SizeIndex], shingles: list[np.ndarray])
             yield first + row, item, start, value
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, max_items: int = MAX_ITEMS) -> DataFrame:
-    """(doc_id, item_id, start, similarity): the benchmark items that each row of ``documents`` holds.
+def _searcher(sent: Broadcast) -> Callable[[pa.Array], pa.Array]:
+    def search(texts: pa.Array) -> pa.Array:
+        ids, shingles, index = sent.value
+        hits: list[list[dict]] = [[] for _ in range(len(texts))]
+        for row, item, start, value in _search(texts, index, shingles):
+            hits[row].append({"item_id": ids[item], "start": start, "similarity": value})
+        return pa.array(hits, PASSAGES)
 
-    ``start`` is the passage's first word in the text, counted from 0. Items
-    and texts without words match nothing; one with fewer than five words
-    matches texts that consist of the same words. Equal items each match,
-    and so do repeated rows. Other columns are ignored.
+    return search
+
+
+def with_passages(documents: DataFrame, benchmark: DataFrame, max_items: int = MAX_ITEMS) -> DataFrame:
+    """``documents`` with ``passages``: an array of the benchmark items that each text holds.
+
+    A passage is (item_id, start, similarity); ``start`` is its first word in the
+    text, counted from 0. A null text, and items and texts without words, match
+    nothing; an item with fewer than five words matches texts that consist of
+    the same words. Equal items each match.
     """
     spark = documents.sparkSession
     items = benchmark.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.col("item_id").cast("long"), "text")
     parts = 1 + items.count() // max_items
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = []
+    kind = "array<struct<item_id:long,start:long,similarity:double>>"
+    found = [F.array().cast(kind)]
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").toPandas()
-        if not len(rows):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
+        if not rows:
             continue
-        ids = [None if i != i else int(i) for i in rows["item_id"].tolist()]
-        shingles = [hashes[a:b] for _, hashes, bounds in shingle_runs(pa.array(rows["text"])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        sent = spark.sparkContext.broadcast((ids, shingles, _index(shingles)))
-
-        def search(batches: Iterator[pa.RecordBatch], sent: object = sent) -> Iterator[pa.RecordBatch]:
-            ids, shingles, index = sent.value
-            for batch in batches:
-                hits = list(_search(batch.column("text"), index, shingles))
-                row, item, start, value = zip(*hits, strict=True) if hits else ((), (), (), ())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array([ids[i] for i in item], pa.int64()), pa.array(start, pa.int64()), pa.array(value, pa.float64())], schema=HIT)
-
-        found.append(texts.mapInArrow(search, "doc_id long, item_id long, start long, similarity double"))
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], "doc_id long, item_id long, start long, similarity double")
+        shingles = [hashes[a:b] for _, hashes, bounds in shingle_runs(pa.array([row["text"] for row in rows])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        sent = spark.sparkContext.broadcast(([row["item_id"] for row in rows], shingles, _index(shingles)))
+        found.append(F.arrow_udf(_searcher(sent), kind)(F.col("text")))
+    return documents.withColumn("passages", F.concat(*found))
+
+
+def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, item_id, start, similarity): a row for every passage that ``with_passages`` finds."""
+    return with_passages(documents.select("doc_id", "text"), benchmark).select("doc_id", F.explode("passages").alias("found")).select("doc_id", "found.*")
 
 
 def leaked_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -46,14 +46,15 @@ def _node(found: np.ndarray) -> bytes | None:
 
 
 def shingled(documents: DataFrame, keep_sets: bool = False) -> DataFrame:
-    """(doc_id, n_shingles, node) of every row, with the sorted shingle hashes if ``keep_sets``."""
+    """(doc_id, text_key, n_shingles, node) of every row, with the sorted shingle hashes if ``keep_sets``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows, sizes, nodes, sets = batch.column("doc_id"), [], [], [], []
+            rows, sizes, nodes, sets = [], [], [], []
 
             def out() -> pa.RecordBatch:
-                columns = {"doc_id": ids.take(pa.array(rows, pa.int64())), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.binary())}
+                at = pa.array(rows, pa.int64())
+                columns = {"doc_id": batch.column("doc_id").take(at), "text_key": batch.column("text_key").take(at), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.binary())}
                 if keep_sets:
                     flat = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
                     columns["shingles"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(flat))
@@ -72,8 +73,8 @@ def shingled(documents: DataFrame, keep_sets: bool = False) -> DataFrame:
                         rows, sizes, nodes, sets, held = [], [], [], [], 0
             yield out()
 
-    schema = "doc_id long, n_shingles long, node binary" + ", shingles array<long>" * keep_sets
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(read, schema)
+    schema = "doc_id long, text_key long, n_shingles long, node binary" + ", shingles array<long>" * keep_sets
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(read, schema)
 
 
 def _repeated(documents: DataFrame, ranges: int) -> DataFrame:
@@ -200,6 +201,27 @@ def node_links(sets: DataFrame) -> DataFrame:
     return links.union(_links(rest, sets))
 
 
+def _labelled(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_key, n_shingles, node, root, first_id, first_key) for every row.
+
+    ``text_key`` is a hash of the row's text; the first pair of id and key within a
+    component names the document that stands for it.
+    """
+    checkpoint_root(documents.sparkSession)
+    rows = shingled(documents).checkpoint()
+    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    nodes = rows.where("node is not null").groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"), F.first("n_shingles").alias("n_shingles"))
+    live = _repeated(documents, 1 + total // RANGE_SHINGLES).join(nodes, "node").where(f"100 * n_repeated >= {PERCENT} * n_shingles").select("node", F.col("first.text_key").alias("key")).checkpoint()
+    texts = documents.join(small(live.select("key").distinct()), F.xxhash64("text") == F.col("key"), "left_semi")
+    sets = shingled(texts, keep_sets=True).join(small(live.select("node")), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+
+    roots = connected_components(node_links(sets))
+    named = nodes.join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
+    least = named.groupBy("root").agg(F.min("first").alias("first"))
+    labels = named.select("node", "root").join(least, "root").select("node", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
+    return rows.join(labels, "node", "left")
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
 
@@ -209,20 +231,22 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     count as documents of their own; a null doc_id stays null unless the row
     is linked to one that has an id. Other columns are ignored.
     """
-    checkpoint_root(documents.sparkSession)
-    rows = shingled(documents).checkpoint()
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    live = _repeated(documents, 1 + total // RANGE_SHINGLES).join(nodes, "node").where(f"100 * n_repeated >= {PERCENT} * n_shingles").select("node", "doc_id").checkpoint()
-    chosen = live.select(F.col("doc_id").alias("id")).distinct()
-    texts = documents.select("doc_id", "text").join(small(chosen), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    sets = shingled(texts, keep_sets=True).join(small(live.select("node")), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    return _labelled(documents).select("doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"))
 
-    roots = connected_components(node_links(sets))
-    named = nodes.join(roots, "node", "left").select("node", "doc_id", F.coalesce("root", "node").alias("root"))
-    least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    labels = named.join(least, "root").select("node", "component_id")
-    return rows.join(labels, "node", "left").select("doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` (doc_id, text, ...) with one for each component: that with the smallest doc_id.
+
+    Texts without words link with nothing and all stay. Of repeated rows one stays.
+    """
+    rows = _labelled(documents).where("node is not null").checkpoint()
+    stands = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key"))
+    key = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    repeated = rows.where(stands).groupBy("doc_id", "text_key").count().where("count > 1").select(*key)
+    gone = rows.where(~stands).select(*key).distinct().union(repeated)
+    once = documents.join(small(repeated), same, "left_semi").withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"]).drop("_key")
+    return documents.join(small(gone), same, "left_anti").union(once)
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:

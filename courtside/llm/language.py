@@ -136,10 +136,12 @@ def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     text's language is the one with most letters, its score their share. A null
     text, and one without a letter, is ``und`` with score 0 and no spans.
     """
-    names = [*documents.columns, "lang_pred", "lang_score", "lang_spans"]
-    kinds = pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    spans = "array<struct<lang:string,start:long,end:long>>"
+    if not model.names:
+        return documents.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("lang_score"), F.array().cast(spans).alias("lang_spans"))
+    kinds = [pa.field("lang", pa.string()), pa.field("start", pa.int64()), pa.field("end", pa.int64())]
 
-    def label(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[list, list, list]:
+    def label(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.StructArray:
         scores, letters = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
         sizes = np.concatenate([np.diff(p[2]) for p in parts])
         firsts = np.concatenate(([0], np.cumsum(sizes)))
@@ -149,31 +151,28 @@ def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         change = np.ones(len(path), bool)
         change[1:] = (path[1:] != path[:-1]) | (text[1:] != text[:-1])
         cuts = np.flatnonzero(change)
-        start = cuts - firsts[text[cuts]]
-        end = np.append(cuts[1:], len(path)) - firsts[text[cuts]]
-        spans = pa.StructArray.from_arrays([pa.array(model.names).take(pa.array(path[cuts])), pa.array(start), pa.array(end)], fields=list(kinds))
+        start, end = cuts - firsts[text[cuts]], np.append(cuts[1:], len(path))[: len(cuts)] - firsts[text[cuts]]
+        names = pa.array(model.names)
+        found = pa.StructArray.from_arrays([names.take(pa.array(path[cuts])), pa.array(start), pa.array(end)], fields=kinds)
         bounds = np.searchsorted(text[cuts], np.arange(len(sizes) + 1))
-        return [model.names[i] for i in share.argmax(1)], (share.max(1) / np.maximum(share.sum(1), 1)).tolist(), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spans)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts, begin, held = [], 0, 0
-            for _, end, data, offsets in text_chunks(batch.column(batch.num_columns - 1)):
-                parts.append(model.words(data, offsets))
-                held += len(parts[-1][0])
-                if held > BATCH_WORDS or end == batch.num_rows:
-                    found = label(parts)
-                    yield pa.RecordBatch.from_arrays([*batch.slice(begin, end - begin).columns[:-1], *map(pa.array, found[:2]), found[2]], names)
-                    parts, begin, held = [], end, 0
-
-    extra = [F.lit("").alias(names[-3]), F.lit(0.0).alias(names[-2]), F.lit(None).cast("array<struct<lang:string,start:long,end:long>>").alias(names[-1])]
-    none = F.coalesce(~F.col("text").rlike(r"\p{L}"), F.lit(True))
-    if not model.names:
-        return documents.select("*", F.lit(UNKNOWN).alias(names[-3]), *extra[1:])
-    schema = documents.select("*", *extra).schema
-    found = documents.select("*", F.when(none, F.lit("")).otherwise(F.col("text")).alias("_text")).mapInArrow(read, schema)
-    empty = F.size("lang_spans") == 0
-    return found.withColumn("lang_pred", F.when(empty, F.lit(UNKNOWN)).otherwise(F.col("lang_pred")))
+        columns = [names.take(pa.array(share.argmax(1))), pa.array(share.max(1) / np.maximum(share.sum(1), 1)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found)]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "spans"])
+
+    def read(texts: pa.Array) -> pa.Array:
+        found, parts, held = [], [], 0
+        for _, end, data, offsets in text_chunks(texts):
+            parts.append(model.words(data, offsets))
+            held += len(parts[-1][0])
+            if held > BATCH_WORDS or end == len(texts):
+                found.append(label(parts))
+                parts, held = [], 0
+        return pa.concat_arrays(found) if found else label([(np.zeros((0, len(model.names)), np.float32), np.zeros(0), np.zeros(1, int))])
+
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    found = documents.withColumn("_found", F.arrow_udf(read, f"struct<lang:string,score:double,spans:{spans}>")(F.col("text")))
+    return found.select(
+        *documents.columns, F.when(lettered, F.col("_found.lang")).otherwise(UNKNOWN).alias("lang_pred"), F.when(lettered, F.col("_found.score")).otherwise(0.0).alias("lang_score"),
+        F.when(lettered, F.col("_found.spans")).otherwise(F.array().cast(spans)).alias("lang_spans"))
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from courtside.llm.samples import in_fold, labelled_texts
 from courtside.llm.words import text_chunks, word_bounds, word_hashes
 
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 20_000  # labelled texts that the model is fitted on
 HELD_OUT = (5, 0)
 CUTOFF = 0.3
 BINS, PAIR_BINS = 32, 8
@@ -175,15 +175,11 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_
 
 def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     """``documents`` with ``quality_score`` (0 to 1) of every whole text; a null text scores as an empty one."""
-    names = documents.columns
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = model.score(measure(batch.column(batch.num_columns - 1)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*names, "quality_score"])
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(measure(texts)))
 
-    schema = documents.select("*", F.lit(0.0).alias("quality_score")).schema
-    return documents.select("*", F.col("text").cast("string").alias("_text")).mapInArrow(read, schema)
+    return documents.withColumn("quality_score", F.arrow_udf(score, "double")(F.col("text")))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

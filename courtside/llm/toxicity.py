@@ -283,14 +283,11 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with ``toxicity`` (0 to 1) of every whole text; a null text scores as an empty one."""
-    names = documents.columns
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.score(batch.column(batch.num_columns - 1)))], [*names, "toxicity"])
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(texts))
 
-    schema = documents.select("*", F.lit(0.0).alias("toxicity")).schema
-    return documents.select("*", F.col("text").cast("string").alias("_text")).mapInArrow(read, schema)
+    return documents.withColumn("toxicity", F.arrow_udf(score, "double")(F.col("text")))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
