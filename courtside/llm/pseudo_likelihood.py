@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from courtside.llm.words import text_chunks, word_hashes
 
 GROUP = 32
-CLASSES = GROUP * GROUP
+CLASSES = GROUP * GROUP  # outputs, chosen in two steps
 FREQUENT = 768  # words with an output of their own; number 0 is the end of a text
 HIDDEN = 32
 REACH = (-2, -1, 1, 2)
-BATCH = 4096
+BATCH = 8192
 ROUNDS, RATE = 3, 0.1
 SUMS = 64  # partial sums of trained copies that reach the driver at most
 
@@ -54,8 +54,8 @@ def contexts(classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+    x = np.minimum(x, np.float32(60))  # keeps the sum finite
+    return x - np.log(np.exp(x) @ np.ones((x.shape[1], 1), np.float32))
 
 
 @dataclass
