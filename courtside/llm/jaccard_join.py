@@ -6,14 +6,14 @@ labelled with the component they form. The work is arranged so that each step
 passes on little:
 
 1. Texts with equal shingle sets become one *node*.
-2. A node can only link if three quarters of its shingles occur in other nodes.
-   Shingle hashes are dealt into ranges, each range counts which of its hashes
-   repeat, and nodes with too few repeated ones are done.
+2. A node can only link if at most a quarter of its shingles occur in no other
+   node. Shingle hashes up to a limit are dealt into ranges, each range counts
+   which of its hashes repeat, and nodes with too many lone ones are done.
 3. The others are ordered by how many nodes hold a shingle, rare ones first. Of
    two linked nodes the rarest common shingle lies in both *prefixes*, the first
    quarter of each order. Nodes with the same prefix and size form one group.
-4. Groups meet on prefix shingles, pairs that their sizes rule out are dropped,
-   and the members of the rest are compared exactly. First each group is compared
+4. Groups meet on prefix shingles. Pairs that are ruled out by their sizes, or by
+   how few shingles follow the first common one, are dropped, and the members of the rest are compared exactly. First each group is compared
    with one hub per shingle; what that connects need not be compared again, so a
    family of thousands of copies never becomes all its pairs.
 """
@@ -34,7 +34,10 @@ from courtside.operators.joins import small
 from courtside.session import checkpoint_root
 
 PERCENT = 75
-RANGE_SHINGLES = 1_000_000  # shingles in one hash range, which a task holds at once
+COUNTED = 0.4  # share of all hashes that is checked for repeats; above a quarter, to tell anything
+COUNTED_BELOW = np.uint64(int(COUNTED * 2**64))
+RANGE_SHINGLES = 4_000_000  # shingles in one hash range, which a task holds at once
+PART_NODES = 50_000  # nodes whose counts a task adds up at once
 BATCH_SHINGLES = 1_000_000
 NOBODY = bytes(16)  # in a node's place: shingles that a batch has found to repeat
 DEALT = pa.schema([("range", pa.int64()), ("nodes", pa.binary()), ("sent", pa.binary()), ("repeats", pa.binary()), ("hashes", pa.binary())])
@@ -46,15 +49,15 @@ def _node(found: np.ndarray) -> bytes | None:
 
 
 def shingled(documents: DataFrame, keep_sets: bool = False) -> DataFrame:
-    """(doc_id, text_key, n_shingles, node) of every row, with the sorted shingle hashes if ``keep_sets``."""
+    """(doc_id, text_key, n_shingles, n_counted, node) of every row, with the sorted shingle hashes if ``keep_sets``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, sizes, nodes, sets = [], [], [], []
+            rows, sizes, counted, nodes, sets = [], [], [], [], []
 
             def out() -> pa.RecordBatch:
                 at = pa.array(rows, pa.int64())
-                columns = {"doc_id": batch.column("doc_id").take(at), "text_key": batch.column("text_key").take(at), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.binary())}
+                columns = {"doc_id": batch.column("doc_id").take(at), "text_key": batch.column("text_key").take(at), "n_shingles": pa.array(sizes, pa.int64()), "n_counted": pa.array(counted, pa.int64()), "node": pa.array(nodes, pa.binary())}
                 if keep_sets:
                     flat = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
                     columns["shingles"] = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(flat))
@@ -64,26 +67,28 @@ def shingled(documents: DataFrame, keep_sets: bool = False) -> DataFrame:
             for row, found in shingle_sets(batch.column("text")):
                 rows.append(row)
                 sizes.append(len(found))
+                counted.append(int(np.searchsorted(found, COUNTED_BELOW)))
                 nodes.append(_node(found))
                 if keep_sets:
                     sets.append(found)
                     held += len(found)
                     if held > BATCH_SHINGLES:
                         yield out()
-                        rows, sizes, nodes, sets, held = [], [], [], [], 0
+                        rows, sizes, counted, nodes, sets, held = [], [], [], [], [], 0
             yield out()
 
-    schema = "doc_id long, text_key long, n_shingles long, node binary" + ", shingles array<long>" * keep_sets
+    schema = "doc_id long, text_key long, n_shingles long, n_counted long, node binary" + ", shingles array<long>" * keep_sets
     return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(read, schema)
 
 
-def _repeated(documents: DataFrame, ranges: int) -> DataFrame:
-    """(node, n_repeated): how many of a node's shingles other nodes have too.
+def _repeated(documents: DataFrame, ranges: int, parts: int) -> DataFrame:
+    """(node, n_repeated): how many of a node's counted shingles other nodes have too.
 
     Of a shingle that repeats within one batch of texts the batch sends one
     entry without an owner, so a shingle that very many texts share stays small.
     Only 32 bits of a hash travel, next to its range. Two shingles that agree
-    in them make a node look better connected than it is, never worse.
+    in them make a node look better connected than it is, never worse. The
+    counts of all ranges meet in ``parts`` of the nodes.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +96,7 @@ def _repeated(documents: DataFrame, ranges: int) -> DataFrame:
 
         def out() -> Iterator[pa.RecordBatch]:
             flat = np.concatenate(sets)
-            to = (flat >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+            to = (flat >> np.uint64(32)) * np.uint64(ranges) // (COUNTED_BELOW >> np.uint64(32))
             key = to << np.uint64(32) | flat & np.uint64(0xFFFFFFFF)
             by_key = np.argsort(key)
             same = key[by_key][1:] == key[by_key][:-1]
@@ -123,12 +128,12 @@ def _repeated(documents: DataFrame, ranges: int) -> DataFrame:
                     continue
                 seen.add(node)
                 nodes.append(node)
-                sets.append(found)
-                held += len(found)
+                sets.append(found[: np.searchsorted(found, COUNTED_BELOW)])
+                held += len(sets[-1])
                 if held > BATCH_SHINGLES:
                     yield from out()
                     nodes, sets, seen, held = [], [], set(), 0
-        if sets:
+        if held:
             yield from out()
 
     def count(table: pa.Table) -> pa.Table:
@@ -149,10 +154,22 @@ def _repeated(documents: DataFrame, ranges: int) -> DataFrame:
         total = np.cumsum(repeated)
         repeats = repeats + total[ends] - total[ends - sent]
         found = (repeats > 0) & ~nobody
-        return pa.table({"node": pa.array([x.tobytes() for x in nodes[found]], pa.binary()), "n": pa.array(repeats[found], pa.int64())})
+        nodes, repeats = nodes[found], repeats[found]
+        part = (nodes["f0"] % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        slices = np.split(order, cuts[1:]) if len(order) else []
+        return pa.table({"part": pa.array(part[order][cuts]), "nodes": pa.array([nodes[x].tobytes() for x in slices], pa.binary()), "repeats": pa.array([repeats[x].tobytes() for x in slices], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        nodes = np.frombuffer(b"".join(table.column("nodes").to_pylist()), "V16")
+        repeats = np.frombuffer(b"".join(table.column("repeats").to_pylist()), np.int64)
+        found, at = np.unique(nodes.view("u8,u8"), return_inverse=True)
+        return pa.table({"node": pa.array([x.tobytes() for x in found], pa.binary()), "n_repeated": pa.array(np.bincount(at, repeats).astype(np.int64))})
 
     dealt = documents.select(F.col("text").cast("string")).mapInArrow(deal, "range long, nodes binary, sent binary, repeats binary, hashes binary")
-    return dealt.groupBy("range").applyInArrow(count, "node binary, n long").groupBy("node").agg(F.sum("n").alias("n_repeated"))
+    counts = dealt.groupBy("range").applyInArrow(count, "part long, nodes binary, repeats binary")
+    return counts.groupBy("part").applyInArrow(add, "node binary, n_repeated long")
 
 
 def _can_link(n: str, other: str, common: str) -> str:
@@ -182,18 +199,21 @@ def node_links(sets: DataFrame) -> DataFrame:
     nodes = nodes.select("node", "n_shingles", "n_shared", F.transform(F.slice("ranked", F.lit(1), prefix.cast("int")), lambda x: x["shingle"]).alias("prefix")).checkpoint()
     groups = nodes.groupBy("n_shingles", "n_shared", "prefix").agg(F.min("node").alias("group")).checkpoint()
     members = nodes.join(groups, ["n_shingles", "n_shared", "prefix"]).select("group", "node").checkpoint()
-    index = groups.select("group", "n_shingles", "n_shared", F.explode("prefix").alias("shingle")).checkpoint()
+    index = groups.select("group", "n_shingles", "n_shared", F.posexplode("prefix").alias("at", "shingle"))
+    index = index.withColumn("left", F.col("n_shared") - F.col("at")).drop("at", "n_shared").checkpoint()  # shingles from this one on
 
-    hubs = index.groupBy("shingle").agg(F.min(F.struct(F.expr("n_shingles - n_shared"), "group", "n_shingles", "n_shared")).alias("hub"))
-    near = index.join(hubs, "shingle").where(_can_link("n_shingles", "hub.n_shingles", "least(n_shared, hub.n_shared)"))
+    hubs = index.groupBy("shingle").agg(F.min(F.struct(F.expr("n_shingles - left"), "group", "n_shingles", "left")).alias("hub"))
+    near = index.join(hubs, "shingle").where(_can_link("n_shingles", "hub.n_shingles", "least(left, hub.left)"))
     near = near.select("group", F.col("hub.group").alias("b")).distinct().join(members, "group").select(F.col("node").alias("a"), "b").where("a <> b")
     links = _links(near, sets).checkpoint()
 
-    known = connected_components(links)
-    labelled = members.join(known, "node", "left").select("group", "node", F.coalesce("root", "node").alias("root")).checkpoint()
+    both = links.union(links.select("b", "a")).union(links.select("b", "b").distinct())
+    known = both.groupBy("b").agg(F.min("a").alias("root"))  # two steps reach across a hub
+    known = both.join(known, "b").groupBy(F.col("a").alias("node")).agg(F.min("root").alias("root"))
+    labelled = members.join(known, "node", "left").select("group", "node", F.least("root", "node").alias("root")).checkpoint()  # equal roots are connected
     sides = index.join(labelled.select("group", "root").distinct(), "group")
     x, y = sides.alias("x"), sides.alias("y")
-    apart = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & F.expr(_can_link("x.n_shingles", "y.n_shingles", "least(x.n_shared, y.n_shared)")))
+    apart = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & F.expr(_can_link("x.n_shingles", "y.n_shingles", "least(x.left, y.left)")))
     apart = apart.select(F.col("x.group").alias("g"), F.col("x.root").alias("r"), F.col("y.group").alias("h"), F.col("y.root").alias("s")).distinct()
     left = labelled.select(F.col("group").alias("g"), F.col("root").alias("r"), F.col("node").alias("a"))
     right = labelled.select(F.col("group").alias("h"), F.col("root").alias("s"), F.col("node").alias("b"))
@@ -209,9 +229,10 @@ def _labelled(documents: DataFrame) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     rows = shingled(documents).checkpoint()
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    nodes = rows.where("node is not null").groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"), F.first("n_shingles").alias("n_shingles"))
-    live = _repeated(documents, 1 + total // RANGE_SHINGLES).join(nodes, "node").where(f"100 * n_repeated >= {PERCENT} * n_shingles").select("node", F.col("first.text_key").alias("key")).checkpoint()
+    texts, total = rows.agg(F.count("*"), F.coalesce(F.sum("n_counted"), F.lit(0))).first()
+    nodes = rows.where("node is not null").groupBy("node").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("n_counted").alias("n_counted"))
+    lone = F.col("n_counted") - F.coalesce("n_repeated", F.lit(0))
+    live = nodes.join(_repeated(documents, 1 + total // RANGE_SHINGLES, 1 + texts // PART_NODES), "node", "left").where(100 * lone <= (100 - PERCENT) * F.col("n_shingles")).select("node", F.col("first.text_key").alias("key")).checkpoint()
     texts = documents.join(small(live.select("key").distinct()), F.xxhash64("text") == F.col("key"), "left_semi")
     sets = shingled(texts, keep_sets=True).join(small(live.select("node")), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
@@ -219,7 +240,7 @@ def _labelled(documents: DataFrame) -> DataFrame:
     named = nodes.join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("first").alias("first"))
     labels = named.select("node", "root").join(least, "root").select("node", F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
-    return rows.join(labels, "node", "left")
+    return rows.drop("n_counted").join(labels, "node", "left")
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:
