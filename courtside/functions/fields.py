@@ -27,9 +27,9 @@ def extract(c: Column, pattern: str, group: int = 1) -> Column:
 
 @reused
 def to_int(c: Column) -> Column:
-    """Integer from text of optional sign and digits only, else NULL."""
+    """Integer from text of optional sign and digits only; NULL for other text and what an int cannot hold."""
     t = ustrip(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,9}$"), t.cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
 @reused

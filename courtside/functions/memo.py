@@ -6,7 +6,8 @@ same expressions from the same column names. ``reused`` keeps the result of a
 column function per Spark context, keyed by the text of its arguments, so the
 second job to ask for ``text(col("__g"), " ")`` gets the expression already
 built. Calls on array-lambda variables are never kept: those names are fresh
-for every lambda and would never be asked for again.
+for every lambda and would never be asked for again. Nor are calls on columns
+bound to one DataFrame, whose text does not tell which.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ _context: list[SparkContext | None] = [None]
 def _key_part(value: object) -> str | None:
     if isinstance(value, Column):
         text = str(value)
-        return None if _LAMBDA_VAR.search(text) else text
+        if _LAMBDA_VAR.search(text):
+            return None
+        # A column taken from a DataFrame reads like one of another with the same name.
+        return text if "ExpressionColumnNode(" not in value._jc.node().toString() else None
     if isinstance(value, (list, tuple)):
         parts = [_key_part(v) for v in value]
         return None if any(p is None for p in parts) else repr(parts)

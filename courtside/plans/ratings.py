@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Stop when a season's residual norm falls below this fraction of its ``b``.
-RELATIVE_TOLERANCE = 1e-12
+RELATIVE_TOLERANCE = 1e-9
 # Conjugate gradients end in at most n steps for n teams in exact arithmetic;
 # the bound only guards against a system that stops improving.
 MAX_ITERATIONS = 2000
@@ -84,6 +84,8 @@ def margin_ratings(games: DataFrame) -> DataFrame:
         active = {s for s in active if rs[s] > limit[s]}
     edges.unpersist()
     nodes.unpersist()
+    if active:
+        raise RuntimeError(f"margin ratings did not converge for the seasons {sorted(active)}")
     return vec.select("team_id", "season", F.col("x").alias("rating"), F.col("games").cast("long").alias("games"))
 
 
