@@ -26,7 +26,7 @@ SIMILARITY = 0.75
 RADIUS, BLOCKS = 15, 4
 STRIDE = 2  # shingles from one window to the next
 MAX_ITEMS = 2_000  # in one part of the benchmark
-CHUNK_BYTES = 1 << 17
+CHUNK_BYTES = 1 << 18
 PASSAGES = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("similarity", pa.float64())]))
 
 
@@ -39,6 +39,11 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
     return np.packbits(sums < 0, axis=1).view(np.uint64).ravel()
 
 
+def _blocks(prints: np.ndarray) -> np.ndarray:
+    """The ``BLOCKS`` parts of every fingerprint, one row each."""
+    return prints.view(np.uint16).reshape(-1, BLOCKS)
+
+
 @dataclass
 class SizeIndex:
     """Items of one window size, and for each block value the items that are near it."""
@@ -47,17 +52,18 @@ class SizeIndex:
     items: np.ndarray
     prints: np.ndarray
     starts: list[np.ndarray]
+    counts: list[np.ndarray]
+    filled: list[np.ndarray]
     near: list[np.ndarray]
 
     def find(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, item) of all fingerprints within the radius."""
         pairs = []
-        for block in range(BLOCKS):
-            key = (prints >> np.uint64(16 * block) & np.uint64(0xFFFF)).astype(np.int64)
-            begin, count = self.starts[block][key], self.starts[block][key + 1] - self.starts[block][key]
-            window = np.repeat(np.arange(len(prints)), count)
-            at = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(begin, count)
-            item = self.near[block][at]
+        for block, keys in enumerate(_blocks(prints).T):
+            hit = np.flatnonzero(self.filled[block][keys])  # most windows are near no item
+            begin, count = self.starts[block][keys[hit]], self.counts[block][keys[hit]]
+            window = np.repeat(hit, count)
+            item = self.near[block][np.arange(len(window)) + np.repeat(begin - np.cumsum(count) + count, count)]
             close = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
             pairs.append(window[close] * len(self.items) + item[close])
         found = np.unique(np.concatenate(pairs))
@@ -72,13 +78,13 @@ def _index(shingles: list[np.ndarray]) -> list[SizeIndex]:
     for size in np.unique(sizes):
         items = np.flatnonzero(sizes == size)
         prints = _fingerprints(np.array([_votes(shingles[i]).sum(0, dtype=np.int64) for i in items]))
-        starts, near = [], []
-        for block in range(BLOCKS):
-            part = (prints >> np.uint64(16 * block) & np.uint64(0xFFFF)).astype(np.uint16)
+        starts, counts, near = [], [], []
+        for part in _blocks(prints).T:
             value, item = np.nonzero(np.column_stack([np.bitwise_count(values ^ p) <= RADIUS // BLOCKS for p in part]))
-            starts.append(np.searchsorted(value, np.arange((1 << 16) + 1)))
+            counts.append(np.bincount(value, minlength=1 << 16).astype(np.int32))
+            starts.append(np.cumsum(counts[-1]) - counts[-1])
             near.append(item)
-        found.append(SizeIndex(int(size), items, prints, starts, near))
+        found.append(SizeIndex(int(size), items, prints, starts, counts, [n > 0 for n in counts], near))
     return found
 
 

@@ -25,7 +25,7 @@ HELD_OUT = (4, 2)
 SWITCH_PRICE = 12.0  # in units of log probability
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-BATCH_WORDS = 4_000_000
+BATCH_WORDS = 1_000_000  # words whose paths are found side by side
 
 #: First UTF-8 lead byte of a script's letters: Latin, Greek, Cyrillic, Armenian and Hebrew, Arabic and
 #: neighbours, Indic and South-East Asian, general symbols, Kana and Han, Hangul, private and rare.
