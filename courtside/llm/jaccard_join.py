@@ -36,9 +36,9 @@ from courtside.session import checkpoint_root
 PERCENT = 75
 COUNTED = 0.4  # share of all hashes that is checked for repeats; above a quarter, to tell anything
 COUNTED_BELOW = np.uint64(int(COUNTED * 2**64))
-RANGE_SHINGLES = 4_000_000  # shingles in one hash range, which a task holds at once
+RANGE_SHINGLES = 2_000_000  # shingles in one hash range, which a task holds at once
 PART_NODES = 50_000  # nodes whose counts a task adds up at once
-BATCH_SHINGLES = 1_000_000
+BATCH_SHINGLES = 500_000
 NOBODY = bytes(16)  # in a node's place: shingles that a batch has found to repeat
 DEALT = pa.schema([("range", pa.int64()), ("nodes", pa.binary()), ("sent", pa.binary()), ("repeats", pa.binary()), ("hashes", pa.binary())])
 
