@@ -59,7 +59,7 @@ class SizeIndex:
     def find(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(window, item) of all fingerprints within the radius."""
         pairs = []
-        for block, keys in enumerate(_blocks(prints).T):
+        for block, keys in enumerate(_blocks(prints).T.astype(np.intp)):
             hit = np.flatnonzero(self.filled[block][keys])  # most windows are near no item
             begin, count = self.starts[block][keys[hit]], self.counts[block][keys[hit]]
             window = np.repeat(hit, count)
@@ -82,7 +82,7 @@ def _index(shingles: list[np.ndarray]) -> list[SizeIndex]:
         for part in _blocks(prints).T:
             value, item = np.nonzero(np.column_stack([np.bitwise_count(values ^ p) <= RADIUS // BLOCKS for p in part]))
             counts.append(np.bincount(value, minlength=1 << 16).astype(np.int32))
-            starts.append(np.cumsum(counts[-1]) - counts[-1])
+            starts.append(np.cumsum(counts[-1], dtype=np.int32) - counts[-1])
             near.append(item)
         found.append(SizeIndex(int(size), items, prints, starts, counts, [n > 0 for n in counts], near))
     return found
@@ -109,13 +109,16 @@ def _search(texts: pa.Array, index: list[SizeIndex], shingles: list[np.ndarray])
         text = np.repeat(np.arange(len(sizes)), sizes)
         votes[np.arange(len(hashes)) - bounds[text] + begins[text] * STRIDE] = _votes(hashes)
         total = np.zeros((begins[-1] + 1, 64), np.int16)  # differences stay right when a sum wraps round
-        np.cumsum(votes.reshape(-1, STRIDE, 64).sum(1, dtype=np.int16), axis=0, dtype=np.int16, out=total[1:])
+        steps = sum(votes[i::STRIDE] for i in range(STRIDE))
+        np.cumsum(steps, axis=0, dtype=np.int16, out=total[1:])
+        narrow = total.astype(np.int8)
         owner = np.repeat(np.arange(len(sizes)), room)
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for part in index:
             if len(total) <= part.size:
                 continue
-            windows, items = part.find(_fingerprints(total[part.size :] - total[: -part.size]))
+            sums = narrow if part.size * STRIDE < 128 else total  # a difference fits if the window's votes do
+            windows, items = part.find(_fingerprints(sums[part.size :] - sums[: -part.size]))
             rows = owner[windows]
             inside = windows + part.size <= begins[rows + 1]
             for window, item, row in zip(windows[inside].tolist(), items[inside].tolist(), rows[inside].tolist(), strict=True):
