@@ -7,6 +7,8 @@ instead of changing a column's meaning, and Catalyst can push filters on
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,18 @@ def read_arenas(spark: SparkSession, base: str) -> DataFrame:
 
 
 class Inputs:
-    """The four input tables of one archive folder, read lazily."""
+    """The four input tables of one archive folder, read lazily.
+
+    With ``first_day`` (and ``last_day``, else that day alone), only pages requested
+    for those days are read; pages that asked for no date are then left out.
+    """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, first_day: dt.date | None = None, last_day: dt.date | None = None):
         self.spark = spark
         self.base = base
         self.pages = read_pages(spark, base)
+        if first_day is not None:
+            self.pages = self.pages.where(F.col("page_date").between(first_day, last_day or first_day))
         self.teams = read_teams(spark, base)
         self.aliases = read_aliases(spark, base)
         self.arenas = read_arenas(spark, base)

@@ -175,3 +175,32 @@ def test_loads_are_idempotent(spark, base):
     wh.load_results(inp)
     second = sorted(map(tuple, wh.games.read().collect()))
     assert first == second
+
+
+def test_a_load_for_one_day_changes_only_that_day(spark, archive):
+    from courtside.plans.loads import Warehouse
+    from courtside.session import new_workspace
+    from courtside.sources.tables import Inputs
+
+    # A second, made-up day in another month, with a game but no box page.
+    later = ("slate", SLATE_URL.format(d="2024-04-02", lg=0), day("2024-04-02"), None, ts("2024-04-03 01:00:00"),
+             slate_page("Games for Tuesday, April 2nd", [
+                 row(f"{rank('5')} {team('Alder')} 70, {rank('6')} {team('Dune Tech')} 65 [70]", "", "", "", "1.0")]))
+    folder = archive([*pages(), later], TEAMS, ALIASES, ARENAS)
+    root = new_workspace(spark, "days")
+    wh = Warehouse(spark, root)
+    one_day = Inputs(spark, folder, day("2024-04-02"))
+    wh.load_results(one_day)
+    assert [r["game_id"] for r in wh.games.read().collect()] == ["20240402-0-3"]
+
+    wh.load_results(Inputs(spark, folder, day(D), day("2024-03-31")))
+    assert wh.games.read().count() == 3
+
+    def april():
+        return set(spark.read.parquet(f"{root}/games/month=2024-04").inputFiles())
+
+    before = april()
+    wh.load_box_scores(Inputs(spark, folder))
+    assert april() == before
+    scored = by(wh.games.read().collect(), "game_id")
+    assert scored["20240317-0-1"]["h1_t1_score"] == 35 and len(scored) == 3
