@@ -7,7 +7,9 @@ one hidden layer, a softmax in two steps over groups of words) is written in num
 
 Training reads the whole corpus once, in ``ROUNDS`` parts. In each round every task
 trains a copy on its own texts, and the copies are averaged by their number of
-words. Frequent words have outputs of their own; the others share classes by hash.
+words. Frequent words have outputs of their own; the others share classes by hash,
+and a word's share of its class is its count in the corpus over that of the class.
+Every task holds the counts of the common words; those of the rest are joined.
 """
 
 from __future__ import annotations
@@ -21,10 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.words import text_chunks, word_hashes
+from courtside.session import new_workspace
 
 GROUP = 32
 CLASSES = GROUP * GROUP  # outputs, chosen in two steps
 FREQUENT = 768  # words with an output of their own; number 0 is the end of a text
+SHARED = CLASSES - FREQUENT - 1  # classes of all other words
+MAX_COMMON = 1_000_000  # words whose counts every task holds
 HIDDEN = 32
 REACH = (-2, -1, 1, 2)
 BATCH = 8192
@@ -34,7 +39,7 @@ SUMS = 64  # partial sums of trained copies that reach the driver at most
 
 def word_classes(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     """Class of every word: its place in the sorted ``vocabulary`` plus 1, or a class shared by hash."""
-    shared = FREQUENT + 1 + (hashes % np.uint64(CLASSES - FREQUENT - 1)).astype(np.int64)
+    shared = FREQUENT + 1 + hashes.view(np.int64) % SHARED
     if not len(vocabulary):
         return shared
     at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
@@ -128,15 +133,15 @@ class WindowNetwork:
         self.weights += RATE * change / np.sqrt(squares + 1e-8)
 
 
-def _read(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _read(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     for _, _, data, offsets in text_chunks(column):
         hashes, firsts = word_hashes(data, offsets)
         classes = word_classes(hashes, vocabulary)
-        yield classes, contexts(classes, firsts), firsts
+        yield hashes, classes, contexts(classes, firsts), firsts
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Sorted hashes of the ``FREQUENT`` most common words of all texts."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """(word, n): the hash of every word of all texts, and how often it occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,9 +149,42 @@ def frequent_words(texts: DataFrame) -> np.ndarray:
             words, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    counts = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.col("n").desc(), "word").limit(FREQUENT).toPandas()
-    return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class Lexicon:
+    """The frequent words, the counts of the common ones, and the count of every shared class."""
+
+    vocabulary: np.ndarray
+    common: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+
+    @classmethod
+    def of(cls, counts: DataFrame, max_common: int) -> Lexicon:
+        """From a table of all words; a word is common if it is at least one in ``max_common`` of the corpus."""
+        top = counts.orderBy(F.col("n").desc(), "word").limit(FREQUENT).toPandas()
+        sums = counts.groupBy(F.pmod("word", F.lit(SHARED)).alias("class")).agg(F.sum("n").alias("n")).toPandas()
+        totals = np.zeros(SHARED, np.int64)
+        totals[sums["class"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
+        common = counts.where(F.col("n") * max_common >= int(totals.sum())).toPandas()
+        np.subtract.at(totals, top["word"].to_numpy(np.int64) % SHARED, top["n"].to_numpy(np.int64))
+        words = common["word"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(words)
+        return cls(np.sort(top["word"].to_numpy(np.int64).view(np.uint64)), words[order], common["n"].to_numpy(np.int64)[order], totals)
+
+    def log_shares(self, hashes: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log of every word's share of its class, and the places of words that are not common, which count as one here."""
+        found = np.zeros(len(hashes))
+        at = np.flatnonzero(classes > FREQUENT)
+        n, rare = np.ones(len(at), np.int64), np.ones(len(at), bool)
+        if len(self.common):
+            place = np.minimum(np.searchsorted(self.common, hashes[at]), len(self.common) - 1)
+            rare = self.common[place] != hashes[at]
+            n = np.where(rare, 1, self.counts[place])
+        found[at] = np.log(n / self.totals[classes[at] - FREQUENT - 1])
+        return found, at[rare]
 
 
 def train(texts: DataFrame, vocabulary: np.ndarray) -> WindowNetwork:
@@ -158,7 +196,7 @@ def train(texts: DataFrame, vocabulary: np.ndarray) -> WindowNetwork:
         def learn(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
             own, squares, n = WindowNetwork(start.copy()), np.zeros_like(start), 0
             for batch in batches:
-                for classes, around, _ in _read(batch.column("text"), vocabulary):
+                for _, classes, around, _ in _read(batch.column("text"), vocabulary):
                     mixed = np.random.default_rng(len(classes)).permutation(len(classes))
                     for i in range(0, len(mixed), BATCH):
                         own.step(classes[mixed[i : i + BATCH]], around[mixed[i : i + BATCH]], squares)
@@ -182,28 +220,41 @@ def train(texts: DataFrame, vocabulary: np.ndarray) -> WindowNetwork:
     return network
 
 
-def score_texts(documents: DataFrame) -> DataFrame:
+def score_texts(documents: DataFrame, max_common: int = MAX_COMMON) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) for every row of ``documents`` (doc_id, text).
 
     The sum runs over all words of the whole text. A null, empty or blank text
     has no words, sum 0 and a null mean. Repeated rows train the model as often
-    as they occur and score alike. Other columns are ignored.
+    as they occur and score alike. Other columns are ignored. ``max_common``
+    bounds the memory of a task and does not change the scores.
     """
+    spark, root = documents.sparkSession, new_workspace(documents.sparkSession, "likelihood")
     texts = documents.where("text is not null").select(F.col("text").cast("string"))
-    vocabulary = frequent_words(texts)
-    network = train(texts, vocabulary)
+    count_words(texts).write.parquet(f"{root}/words")
+    counts = spark.read.parquet(f"{root}/words")
+    lexicon = Lexicon.of(counts, max_common)
+    network = train(texts, lexicon.vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
-            for classes, around, firsts in _read(batch.column("text"), vocabulary):
-                total = np.concatenate(([0.0], np.cumsum(network.log_probabilities(classes, around), dtype=np.float64)))
+            sizes, sums, rare, ends = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+            for hashes, classes, around, firsts in _read(batch.column("text"), lexicon.vocabulary):
+                shares, places = lexicon.log_shares(hashes, classes)
+                total = np.concatenate(([0.0], np.cumsum(network.log_probabilities(classes, around) + shares)))
                 sizes.append(np.diff(firsts))
                 sums.append(np.where(np.diff(firsts) > 0, total[firsts[1:]] - total[firsts[:-1]], 0.0))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums))], ["doc_id", "n_words", "log_likelihood"])
-
-    found = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
-    return found.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+                rare.append(hashes[places])
+                ends.append(ends[-1][-1] + np.searchsorted(places, firsts[1:]))
+            words = pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)), pa.array(np.concatenate(rare).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(sums)), words], ["doc_id", "n_words", "common", "rare"])
+
+    found = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, n_words long, common double, rare array<long>")
+    found.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/scores")
+    scores = spark.read.parquet(f"{root}/scores")
+    again = scores.select("row", F.explode("rare").alias("word")).join(counts.where("n > 1"), "word")  # the log of 1 adds nothing
+    sums = again.groupBy("row").agg(F.sum(F.log("n")).alias("more"))
+    total = F.col("common") + F.coalesce("more", F.lit(0.0))
+    return scores.join(sums, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
 
 
 def document_likelihoods(spark: SparkSession, base: str) -> DataFrame:
