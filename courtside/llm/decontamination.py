@@ -101,9 +101,11 @@ def _similarity(hashes: np.ndarray, begin: int, item: Counter, size: int) -> tup
 def _search(texts: pa.Array, index: list[SizeIndex], shingles: list[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
     """Yield (row, item, first word, similarity) for every item that a text holds."""
     counts, known = [Counter(x.tolist()) for x in shingles], np.unique(np.concatenate(shingles))
+    longest = max(len(x) for x in shingles)
     for first, hashes, bounds in shingle_runs(texts, max_bytes=CHUNK_BYTES):
         sizes = np.diff(bounds)
-        room = -(-sizes // STRIDE) + 4  # texts start on a stride, with a gap behind them
+        lacking = np.minimum(longest * (1 - SIMILARITY), sizes * (1 / SIMILARITY - 1))  # what a cut copy at a text's end may lack
+        room = -(-sizes // STRIDE) + np.ceil(lacking / STRIDE).astype(np.int64) + 4  # texts start on a stride, with a gap behind them
         begins = np.concatenate(([0], np.cumsum(room)))
         votes = np.zeros((begins[-1] * STRIDE, 64), np.int8)
         text = np.repeat(np.arange(len(sizes)), sizes)
