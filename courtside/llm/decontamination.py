@@ -4,7 +4,9 @@ A window as long as a benchmark item moves over each text, and its word shingles
 vote on a 64-bit fingerprint. Fingerprints within ``RADIUS`` bits of an item's are
 found by a multi-index: of ``BLOCKS`` blocks of bits at least one must be within
 ``RADIUS // BLOCKS`` bits, so looking up each block's near values misses none.
-What they find is settled by the exact similarity of the weighted shingles. The
+What they find is settled by the exact similarity of the weighted shingles. In a
+short item every shingle decides many bits, so short items are looked up by their
+shingles themselves, which misses none. The
 benchmark is a set of questions put to all texts, in parts of bounded size.
 """
 
@@ -25,6 +27,7 @@ from courtside.llm.words import shingle_runs
 SIMILARITY = 0.75
 RADIUS, BLOCKS = 15, 4
 STRIDE = 2  # shingles from one window to the next
+SHORT = 32  # shingles of the longest item that is looked up by its shingles
 MAX_ITEMS = 2_000  # in one part of the benchmark
 CHUNK_BYTES = 1 << 18
 PASSAGES = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("similarity", pa.float64())]))
@@ -71,11 +74,11 @@ class SizeIndex:
 
 
 def _index(shingles: list[np.ndarray]) -> list[SizeIndex]:
-    """Index of the items by window size, in whole strides."""
-    sizes = np.array([-(-len(x) // STRIDE) for x in shingles])
+    """Index of the items that are not short by window size, in whole strides."""
+    sizes = np.array([-(-len(x) // STRIDE) if len(x) > SHORT else 0 for x in shingles])
     values = np.arange(1 << 16, dtype=np.uint16)
     found = []
-    for size in np.unique(sizes):
+    for size in np.unique(sizes[sizes > 0]):
         items = np.flatnonzero(sizes == size)
         prints = _fingerprints(np.array([_votes(shingles[i]).sum(0, dtype=np.int64) for i in items]))
         starts, counts, near = [], [], []
@@ -88,17 +91,52 @@ def _index(shingles: list[np.ndarray]) -> list[SizeIndex]:
     return found
 
 
-def _similarity(hashes: np.ndarray, begin: int, item: Counter, size: int) -> tuple[float, int]:
-    """Best weighted Jaccard similarity of the item with the windows around ``begin``, and that window's start."""
+@dataclass
+class ShortItems:
+    """The distinct shingles of all short items, in order, each with its item."""
+
+    shingles: np.ndarray
+    items: np.ndarray
+    sizes: np.ndarray
+    filled: np.ndarray  # by the low 16 bits of a shingle
+
+    @classmethod
+    def of(cls, shingles: list[np.ndarray]) -> ShortItems:
+        own = [np.unique(x) if len(x) <= SHORT else x[:0] for x in shingles]
+        values, items = np.concatenate(own), np.repeat(np.arange(len(own)), [len(x) for x in own])
+        order, filled = np.argsort(values, kind="stable"), np.zeros(1 << 16, bool)
+        filled[values.astype(np.uint16)] = True
+        return cls(values[order], items[order], np.array([len(x) for x in shingles]), filled)
+
+    def find(self, hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, item) of all windows that begin with a shingle of the item and hold enough of them.
+
+        A window that begins elsewhere is never more similar than the one from its first common shingle on.
+        """
+        at = np.flatnonzero(self.filled[hashes.astype(np.uint16)])
+        begin = np.searchsorted(self.shingles, hashes[at])
+        count = np.searchsorted(self.shingles, hashes[at], "right") - begin
+        place = np.repeat(at, count)
+        item = self.items[np.arange(len(place)) + np.repeat(begin - np.cumsum(count) + count, count)]
+        apart = place + text[place] * SHORT  # no window reaches into the next text
+        keys = item * (len(hashes) + (len(text) and int(text[-1]) + 2) * SHORT) + apart
+        order = np.argsort(keys)
+        keys, place, item = keys[order], place[order], item[order]
+        enough = np.searchsorted(keys, keys + self.sizes[item]) - np.arange(len(keys)) >= SIMILARITY * self.sizes[item]
+        return place[enough], item[enough]
+
+
+def _similarity(hashes: np.ndarray, begin: int, item: Counter, size: int, around: int = STRIDE) -> tuple[float, int]:
+    """Best weighted Jaccard similarity of the item with the windows ``around`` ``begin``, and that window's start."""
     best = (0.0, begin)
-    for start in range(max(0, begin - STRIDE), begin + STRIDE + 1):
+    for start in range(max(0, begin - around), begin + around + 1):
         window = Counter(hashes[start : start + size].tolist())
         common = (window & item).total()
         best = max(best, (common / (window.total() + item.total() - common), -start))
     return best[0], abs(best[1])
 
 
-def _search(texts: pa.Array, index: list[SizeIndex], shingles: list[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
+def _search(texts: pa.Array, index: list[SizeIndex], short: ShortItems, shingles: list[np.ndarray]) -> Iterator[tuple[int, int, int, float]]:
     """Yield (row, item, first word, similarity) for every item that a text holds."""
     counts, known = [Counter(x.tolist()) for x in shingles], np.unique(np.concatenate(shingles))
     longest = max(len(x) for x in shingles)
@@ -116,6 +154,11 @@ def _search(texts: pa.Array, index: list[SizeIndex], shingles: list[np.ndarray])
         narrow = total.astype(np.int8)
         owner = np.repeat(np.arange(len(sizes)), room)
         best: dict[tuple[int, int], tuple[float, int]] = {}
+        places, items = short.find(hashes, text)
+        for place, item, row in zip(places.tolist(), items.tolist(), text[places].tolist(), strict=True):
+            found = _similarity(hashes[bounds[row] : bounds[row + 1]], place - int(bounds[row]), counts[item], len(shingles[item]), 0)
+            if found[0] >= SIMILARITY and found[0] > best.get((row, item), (0.0, 0))[0]:
+                best[row, item] = found
         for part in index:
             if len(total) <= part.size:
                 continue
@@ -138,9 +181,9 @@ def _search(texts: pa.Array, index: list[SizeIndex], shingles: list[np.ndarray])
 
 def _searcher(sent: Broadcast) -> Callable[[pa.Array], pa.Array]:
     def search(texts: pa.Array) -> pa.Array:
-        ids, shingles, index = sent.value
+        ids, shingles, index, short = sent.value
         hits: list[list[dict]] = [[] for _ in range(len(texts))]
-        for row, item, start, value in _search(texts, index, shingles):
+        for row, item, start, value in _search(texts, index, short, shingles):
             hits[row].append({"item_id": ids[item], "start": start, "similarity": value})
         return pa.array(hits, PASSAGES)
 
@@ -165,7 +208,7 @@ def with_passages(documents: DataFrame, benchmark: DataFrame, max_items: int = M
         if not rows:
             continue
         shingles = [hashes[a:b] for _, hashes, bounds in shingle_runs(pa.array([row["text"] for row in rows])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        sent = spark.sparkContext.broadcast(([row["item_id"] for row in rows], shingles, _index(shingles)))
+        sent = spark.sparkContext.broadcast(([row["item_id"] for row in rows], shingles, _index(shingles), ShortItems.of(shingles)))
         found.append(F.arrow_udf(_searcher(sent), kind)(F.col("text")))
     return documents.withColumn("passages", F.concat(*found))
 
