@@ -70,35 +70,58 @@ def _keys() -> list[Column]:
 
 
 def host_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_key, line, n_words): the distinct normalised lines of each document, hashed with its host."""
-    line = F.explode(F.transform(_word_lines(F.coalesce("text", F.lit(""))), lambda x: F.btrim(F.regexp_replace(F.lower(x), r"[^\p{L}]+", F.lit(" ")))))
-    lines = documents.select(*_keys(), "source", line.alias("line")).where("line <> ''")
-    return lines.select("doc_id", "text_key", F.xxhash64(F.coalesce("source", F.lit("")), "line").alias("line"), F.size(F.split("line", " ")).alias("n_words"))
+    """(doc_id, text_key, at, line): the normalised lines of each document with their numbers, hashed with its host."""
+    line = F.transform(F.split("text", "\n", -1), lambda x: F.btrim(F.regexp_replace(F.lower(x), r"[^\p{L}]+", F.lit(" "))))
+    lines = documents.select(*_keys(), "source", F.posexplode(line).alias("at", "line")).where("line <> ''")
+    return lines.select("doc_id", "text_key", "at", F.xxhash64(F.coalesce("source", F.lit("")), "line").alias("line"))
 
 
-def apply_rules(documents: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
-    """One row per row of ``documents`` (doc_id, text, source): counts, ``base_failed`` and ``kept``.
+def _without(text: Column, lost: Column) -> Column:
+    """``text`` without the lines whose numbers are in the array ``lost``."""
+    def rest(lines: Column) -> Column:
+        return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost), lambda i: F.get(lines, i))
 
-    ``base_failed`` marks texts under 50 words and texts with over half of
-    their words in repeated windows. ``kept`` is false for these, and for texts
-    that keep less than ``min_left`` of their letter words once the lines are
-    gone that over ``max_documents`` documents of the same source hold. A null
-    or empty text fails; a null source is a host of its own (with the empty
-    one); repeated rows count once. Other columns are ignored.
+    return F.array_join(_let(F.split(text, "\n", -1), rest), "\n")
+
+
+def remove_frequent_lines(documents: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """``documents`` (doc_id, text, source) with ``clean_text``: the text without its host's frequent lines.
+
+    These are the lines that over ``max_documents`` documents of the same source
+    hold, whatever their case, digits and punctuation. The document with the
+    smallest id keeps them. The other lines stay as they are, in their order. A
+    null text stays null; a null source is a host of its own (with the empty
+    one); repeated rows count once.
     """
     lines = host_lines(documents)
     frequent = lines.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("keeper")).where(F.col("n") > max_documents)
-    own = lines.join(frequent, "line", "left")
-    lost = F.when(F.col("n").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper")), F.col("n_words")).otherwise(0)
-    left = own.groupBy("doc_id", "text_key").agg(F.sum(lost).alias("n_lost"), F.sum("n_words").alias("n_all")).where("n_lost > 0")
-    depleted = left.where(F.col("n_all") - F.col("n_lost") < min_left * F.col("n_all")).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    lost = lines.join(frequent, "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    lost = lost.groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("lost")).select(F.col("doc_id").alias("lost_id"), F.col("text_key").alias("lost_key"), "lost")
+    own = F.col("doc_id").eqNullSafe(F.col("lost_id")) & (_keys()[1] == F.col("lost_key"))
+    clean = F.when(F.col("lost").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("lost")))
+    return documents.join(lost, own, "left").select(*documents.columns, clean.alias("clean_text"))
+
 
-    rows = documents.select(*_keys(), measures(F.col("text")).alias("m")).select("doc_id", "text_key", "m.words.*", "m.n_symbols", "m.n_dup_lines")
+def _letter_words(text: Column) -> Column:
+    return F.regexp_count(F.lower(text), F.lit(r"\p{L}+"))
+
+
+def apply_rules(documents: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+    """One row per row of ``documents`` (doc_id, text, source): counts, ``base_failed``, ``kept`` and ``clean_text``.
+
+    ``base_failed`` marks texts under 50 words and texts with over half of
+    their words in repeated windows. ``clean_text`` is the text that
+    ``remove_frequent_lines`` leaves. ``kept`` is false for texts that failed, and
+    for those with less than ``min_left`` of their letter words in ``clean_text``.
+    A null or empty text fails. Other columns are ignored.
+    """
+    rows = remove_frequent_lines(documents.select("doc_id", "source", "text", measures(F.col("text")).alias("m")), max_documents)
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    joined = rows.withColumn("base_failed", failed).join(depleted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
-    return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & F.col("key").isNull()).alias("kept"))
+    enough = (F.col("clean_text") == F.col("text")) | (_letter_words(F.col("clean_text")) >= min_left * _letter_words(F.col("text")))
+    found = rows.select("doc_id", "m.words.*", "m.n_symbols", "m.n_dup_lines", "text", "clean_text").withColumn("base_failed", failed)
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & enough).alias("kept"), "clean_text")
 
 
 def document_rules(spark: SparkSession, base: str) -> DataFrame:
     """Rule counts and verdict for every row of the ``documents`` table."""
-    return apply_rules(spark.read.parquet(f"{base}/documents.parquet"))
+    return apply_rules(spark.read.parquet(f"{base}/documents.parquet")).drop("clean_text")
