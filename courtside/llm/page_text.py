@@ -3,15 +3,18 @@
 The page is read once as events. Every block (paragraph, heading, list item,
 table cell) becomes a line with its text length and number of tags. Parts that
 are never article text, such as menus, forms, adverts and reader comments, are
-skipped by element, role or class name. Over the remaining lines the ratio of
+skipped by element, role or class name, but no name skips an element that holds
+most of the text. Over the remaining lines the ratio of
 text to tags is smoothed, and lines above a threshold form content clusters. The
-container that holds a cluster (the article element, where there is one) gives
-all of its lines, so that a short paragraph between long ones is kept.
+article element that holds a cluster, or on pages without one the smallest container
+around all clusters, gives all of its lines, so that a short paragraph, a list or
+a table between long paragraphs is kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,19 +30,28 @@ BLOCKS = frozenset(["address", "article", "blockquote", "body", "caption", "cent
 VOID = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"])
 #: Words in a class, id or role that mark parts around the article.
 MARKS = frozenset(["ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"])
+#: Whole names of reader comments, which are no article text however long they are.
+COMMENTS = frozenset(["comment", "comment-list", "comments", "comments-area", "disqus_thread", "replies", "reply"])
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
 THRESHOLD = 0.5  # of the mean smoothed ratio
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, container) for each block of text that may be content."""
+    """Collects (text, tags, container) for each block of text that may be content.
 
-    def __init__(self) -> None:
+    Elements are numbered in page order; the names of those in ``wrappers`` skip nothing.
+    """
+
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, skipped, container
+        self.open: list[tuple[str, tuple[int, ...] | None, int]] = [("", (), 0)]  # tag, elements whose names skip it (None: always skipped), container
         self.text: list[str] = []
-        self.tags = self.seen = 0
+        self.tags = self.elements = 0
+        self.parents = [0]  # of every container
+        self.articles: set[int] = set()
+        self.wrappers = wrappers
+        self.held: Counter[tuple[int, bool]] = Counter()  # characters by element with a skipping name (0: the page), in articles or not
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         return self.parse_bogus_comment(i, report)
@@ -59,17 +71,23 @@ class _Lines(HTMLParser):
             return
         if tag == "body":
             self.open = [x for x in self.open if x[0] not in SKIPPED]
-        _, skipped, container = self.open[-1]
+        self.elements += 1
+        _, marks, container = self.open[-1]
         within = any(x[0] in ("article", "main") for x in self.open)
         found = dict(attrs)
-        if not skipped and tag not in ("html", "body", "article", "main"):
-            names = set(re.split(r"[^a-z]+", " ".join(found.get(k) or "" for k in ("class", "id", "role")).lower()))
+        if marks is not None and tag not in ("html", "body", "article", "main"):
+            name = " ".join(found.get(k) or "" for k in ("class", "id", "role")).lower()
             hidden = "hidden" in found or "display:none" in (found.get("style") or "").replace(" ", "").lower()
-            skipped = tag in SKIPPED or hidden or bool(names & MARKS) or tag == "header" and not within
+            if tag in SKIPPED or hidden or tag == "header" and not within or not COMMENTS.isdisjoint(name.split()):
+                marks = None
+            elif self.elements not in self.wrappers and not MARKS.isdisjoint(re.split(r"[^a-z]+", name)):
+                marks = (*marks, self.elements)
         if tag in ("article", "main") or tag in ("div", "section", "td", "ul", "ol", "table") and not within:
-            self.seen += 1
-            container = self.seen
-        self.open.append((tag, skipped, container))
+            self.parents.append(container)
+            container = len(self.parents) - 1
+            if tag in ("article", "main"):
+                self.articles.add(container)
+        self.open.append((tag, marks, container))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -83,16 +101,45 @@ class _Lines(HTMLParser):
                 break  # a stray end tag does not close the article
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        _, marks, container = self.open[-1]
+        if marks is None:
+            return
+        for element in (0, *marks):
+            self.held[element, container in self.articles] += len(data.strip())
+        if not marks:
             self.text.append(data)
 
+    def find_wrappers(self) -> frozenset[int]:
+        """Elements with a skipping name that hold most of the articles' text, or of the page's if it has no article."""
+        inside = self.held[0, True] > 0
+        return frozenset(x for (x, within), n in self.held.items() if x and within == inside and 2 * n > self.held[0, inside])
 
-def main_text(html: str | None) -> str:
-    """Article text of one page, one line per block; empty for a page without any."""
-    parser = _Lines()
-    parser.feed(html or "")
+
+def _read(html: str, wrappers: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(wrappers)
+    parser.feed(html)
     parser.close()
     parser.end_line()
+    return parser
+
+
+def _enclosed(boxes: set[int], parents: list[int]) -> set[int]:
+    """The smallest container around all of ``boxes``, and every container in it."""
+    boxes = set(boxes)
+    while len(boxes) > 1:  # a container has a higher number than its parent
+        last = max(boxes)
+        boxes = boxes - {last} | {parents[last]}
+    for box, parent in enumerate(parents):
+        if box and parent in boxes:
+            boxes.add(box)
+    return boxes
+
+
+def main_text(html: str | None) -> str:
+    """Article text of one page, one line per block; empty for a page without any."""
+    parser = _read(html or "")
+    if wrappers := parser.find_wrappers():
+        parser = _read(html or "", wrappers)
     lines = parser.lines
     if not lines:
         return ""
@@ -103,6 +150,8 @@ def main_text(html: str | None) -> str:
     for box in np.unique(boxes):  # a menu next to an article must not share in its density
         smooth[boxes == box] = np.convolve(np.pad(ratios[boxes == box], 3, mode="edge"), kernel / kernel.sum(), "valid")
     chosen = set(boxes[smooth >= THRESHOLD * smooth.mean()].tolist())
+    if parser.articles.isdisjoint(boxes.tolist()):
+        chosen = _enclosed(chosen, parser.parents)
     return "\n".join(text for text, _, box in lines if box in chosen)
 
 
