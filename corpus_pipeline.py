@@ -41,8 +41,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words the mix takes of each document."""
-    return mixing.mix_documents(docs)
+    """The documents with the spans of words that the mix takes of each."""
+    return mixing.take_words(docs)
 
 
 STAGES = [

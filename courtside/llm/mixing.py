@@ -73,18 +73,21 @@ def apportion(claims: DataFrame) -> DataFrame:
     return bounds.join(won, ["group", "item"], "left").select("group", "item", (F.col("low") + F.coalesce("won", F.lit(0))).alias("seats"))
 
 
-def mix_documents(documents: DataFrame, seed: int = 7, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """(doc_id, size, source_size, target, taken) for every row of ``documents`` (doc_id, text, source).
-
-    ``taken`` is how many of the row's words the mix takes, repeats counted; it
-    never exceeds ``MAX_REPEATS`` times ``size``. A null text has size 0 and gives
-    nothing; a null source is a source of its own, last in order. Repeated rows
-    each count. Reruns with one seed agree. Other columns are ignored.
+def take_words(documents: DataFrame, seed: int = 7, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """(doc_id, text, size, source_size, target, spans) for every row of ``documents`` (doc_id, text, source).
+
+    ``spans`` holds the words that the mix takes of the text, as (start, end,
+    repeats): word numbers from 0, without the end, and how often they are taken.
+    Spans can overlap; their repeats then add up, to ``MAX_REPEATS`` at most. A
+    null text has size 0 and gives nothing; a null source is a source of its own,
+    last in order. Repeated rows each count. Reruns with one seed agree. Other
+    columns are ignored.
     """
     checkpoint_root(documents.sparkSession)
     place = F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = documents.select("doc_id", "source", size.alias("size"), place.alias("place")).checkpoint()
+    texts = documents.select("doc_id", "source", "text", size.alias("size"), place.alias("place"))
+    rows = texts.drop("text").checkpoint()
 
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))).checkpoint()
     blocks = int((sources.agg(F.sum("target")).first()[0] or 0) / block_words + 0.5)
@@ -93,24 +96,36 @@ def mix_documents(documents: DataFrame, seed: int = 7, block_words: int = BLOCK_
     quotas = quotas.select("source_id", F.col("source").alias("name"), "source_size", "target", "seats").checkpoint()
 
     shard = F.pmod(F.xxhash64("place"), F.floor(F.col("source_size") / shard_words) + 1)
-    placed = rows.join(quotas, F.col("source").eqNullSafe(F.col("name"))).withColumn("shard", shard).drop("source", "name")
-    shards = placed.groupBy("source_id", "shard").agg(F.sum("size").alias("shard_size"), F.first("seats").alias("seats")).checkpoint()
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(quotas, F.col("source").eqNullSafe(F.col("name"))).withColumn("shard", shard).drop("source", "name")
+
+    shards = placed(rows).groupBy("source_id", "shard").agg(F.sum("size").alias("shard_size"), F.first("seats").alias("seats")).checkpoint()
     shares = apportion(shards.select(F.col("source_id").alias("group"), F.col("shard").alias("item"), F.col("shard_size").alias("share"), F.col("seats").alias("total")))
     shares = shares.select(F.col("group").alias("source_id"), F.col("item").alias("shard"), "seats").join(shards.drop("seats"), ["source_id", "shard"])
 
     ring = Window.partitionBy("source_id", "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    ordered = placed.drop("seats").withColumn("begin", F.coalesce(F.sum("size").over(ring), F.lit(0))).join(shares, ["source_id", "shard"], "left")
+    ordered = placed(texts).drop("seats").withColumn("begin", F.coalesce(F.sum("size").over(ring), F.lit(0))).join(shares, ["source_id", "shard"], "left")
     length = F.greatest("shard_size", F.lit(1))
     words = F.least(F.col("seats") * block_words, F.col("shard_size") * MAX_REPEATS)
     first = F.floor(F.pmod(F.xxhash64(F.lit(seed), "source_id", "shard"), length) / block_words) * block_words
     ordered = ordered.select("*", F.floor(words / length).alias("rounds"), first.alias("first"), (first + words % length).alias("last"))
 
+    def span(start: Column, end: Column, repeats: Column) -> Column:
+        return F.struct(start.cast("long").alias("start"), end.cast("long").alias("end"), repeats.cast("long").alias("repeats"))
+
     def overlap(start: Column, end: Column) -> Column:
-        return F.greatest(F.least(F.col("begin") + F.col("size"), end) - F.greatest("begin", start), F.lit(0))
+        return span(F.greatest("begin", start) - F.col("begin"), F.least(F.col("begin") + F.col("size"), end) - F.col("begin"), F.lit(1))
+
+    spans = F.array(span(F.lit(0), F.col("size"), F.col("rounds")), overlap(F.col("first"), F.col("last")), overlap(F.lit(0), F.col("last") - F.col("shard_size")))
+    spans = F.filter(spans, lambda x: (x["end"] > x["start"]) & (x["repeats"] > 0))
+    return ordered.select("doc_id", "text", "size", "source_size", "target", spans.alias("spans"))
 
-    part = overlap(F.col("first"), F.col("last")) + overlap(F.lit(0), F.col("last") - F.col("shard_size"))
-    taken = F.coalesce(F.col("rounds") * F.col("size") + part, F.lit(0)).cast("long")
-    return ordered.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+def mix_documents(documents: DataFrame, seed: int = 7, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """(doc_id, size, source_size, target, taken) for every row of ``documents``: how many words ``take_words`` takes, repeats counted."""
+    taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + (x["end"] - x["start"]) * x["repeats"])
+    return take_words(documents, seed, block_words, shard_words).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
