@@ -8,15 +8,17 @@
    similarity rarely do.
 3. Nodes that share a band are candidates. First each is compared with one node drawn
    for the band only, which connects a family of copies without all of its pairs.
-   Then only candidates in different components are compared.
-4. Candidates whose signatures agree too seldom are dropped, the others are compared by
-   their whole sets, and links are joined to components.
+   Then only candidates that this has not connected are compared.
+   Candidates whose signatures agree too seldom are dropped within the join, and a pair
+   comes from the first band it shares only.
+4. The others are compared by their whole sets, and links are joined to components.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,19 +33,29 @@ from courtside.session import checkpoint_root
 PERCENT = 85
 BANDS = 50
 BAND_ROWS = 10
-SKETCH = 256  # minima that the signature check compares, a byte of each
-# Least equal bytes of a pair at the wanted similarity, five standard deviations below the mean.
-LEAST_EQUAL = int(SKETCH * PERCENT / 100 - 5 * (SKETCH * PERCENT / 100 * (1 - PERCENT / 100)) ** 0.5)
+MINIMA = BANDS * BAND_ROWS
+LAST_BITS = 4  # of every minimum, for the signature check
+RARE = 1e-5  # share of the pairs at the wanted similarity that the signature check may lose
 BATCH_TEXTS = 2_000
 BATCH_SHINGLES = 500_000
 
 _draw = np.random.default_rng(13)
 # Hash function i takes a 32-bit key x to the upper half of MULTIPLIERS[i] * x + OFFSETS[i] (modulo 2**64).
-MULTIPLIERS = _draw.integers(0, 1 << 64, BANDS * BAND_ROWS, np.uint64)
-OFFSETS = _draw.integers(0, 1 << 64, BANDS * BAND_ROWS, np.uint64)
+MULTIPLIERS = _draw.integers(0, 1 << 64, MINIMA, np.uint64)
+OFFSETS = _draw.integers(0, 1 << 64, MINIMA, np.uint64)
 _FACTORS = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def most_unequal(minima: int, similarity: float, rare: float = RARE) -> int:
+    """How many of two sets' minima may differ in their last bits, so that more are ``rare`` at this similarity."""
+    differ = (1 - similarity) * (1 - 0.5**LAST_BITS)  # other minima agree in these bits by chance
+    chance = [comb(minima, k) * differ**k * (1 - differ) ** (minima - k) for k in range(minima + 1)]
+    return next(k for k in range(minima + 1) if sum(chance[k + 1 :]) < rare)
+
+
+MOST_UNEQUAL = most_unequal(MINIMA, PERCENT / 100)
+
+
 def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Least value of each set under every hash function; set i has the hashes from starts[i] to starts[i + 1]."""
     keys = hashes >> np.uint64(32)
@@ -59,8 +71,22 @@ def band_keys(minima: np.ndarray) -> np.ndarray:
     return mix((bands * _FACTORS).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def last_bits(minima: np.ndarray) -> np.ndarray:
+    """The last bits of each signature's minima: a word for each bit and row of the bands, with band k at bit k."""
+    rows = minima.reshape(len(minima), BANDS, BAND_ROWS).transpose(0, 2, 1).astype(np.uint64)
+    place = np.arange(BANDS, dtype=np.uint64)
+    planes = [(((rows >> np.uint64(bit)) & np.uint64(1)) << place).sum(2, dtype=np.uint64) for bit in range(LAST_BITS)]
+    return np.concatenate(planes, axis=1).view(np.int64)
+
+
+def alike(x: str, y: str) -> str:
+    """SQL: the signatures with the last bits ``x`` and ``y`` differ in few enough minima."""
+    differ = [" | ".join(f"({x}[{i}] ^ {y}[{i}])" for i in range(row, LAST_BITS * BAND_ROWS, BAND_ROWS)) for row in range(BAND_ROWS)]
+    return " + ".join(f"bit_count({word})" for word in differ) + f" <= {MOST_UNEQUAL}"
+
+
 def signed(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_key, n_shingles, node, bands, sketch) of every row; ``node`` is a digest of the shingle set, null without words."""
+    """(doc_id, text_key, n_shingles, node, bands, bits) of every row; ``node`` is a digest of the shingle set, null without words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,24 +95,19 @@ def signed(documents: DataFrame) -> DataFrame:
                     cuts = bounds[at : at + BATCH_TEXTS + 1]
                     rows = np.flatnonzero(np.diff(cuts))
                     sizes, nodes = np.zeros(len(cuts) - 1, np.int64), [None] * (len(cuts) - 1)
-                    bands, sketches = [None] * len(nodes), [None] * len(nodes)
+                    bands, bits = [None] * len(nodes), [None] * len(nodes)
                     if len(rows):
                         minima = signatures(hashes[cuts[0] : cuts[-1]], cuts[rows] - cuts[0])
-                        for i, keys, sketch in zip(rows, band_keys(minima), minima[:, :SKETCH].astype(np.uint8), strict=True):
+                        for i, *both in zip(rows, band_keys(minima), last_bits(minima), strict=True):
                             shingles = np.unique(hashes[cuts[i] : cuts[i + 1]])
                             sizes[i], nodes[i] = len(shingles), hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                            bands[i], sketches[i] = keys, sketch.tobytes()
+                            bands[i], bits[i] = both
                     part = batch.slice(first + at, len(nodes))
-                    columns = [part.column("doc_id"), part.column("text_key"), pa.array(sizes), pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "node", "bands", "sketch"])
+                    columns = [part.column("doc_id"), part.column("text_key"), pa.array(sizes), pa.array(nodes, pa.binary()), *[pa.array(x, pa.list_(pa.int64())) for x in (bands, bits)]]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "node", "bands", "bits"])
 
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(read, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, node binary, bands array<long>, sketch binary")
-
-
-def _equal_bytes(a: pa.Array, b: pa.Array) -> pa.Array:
-    one, other = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (a, b))
-    return pa.array((one == other).sum(1).astype(np.int32)) if len(a) else pa.array([], pa.int32())
+    return rows.mapInArrow(read, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, node binary, bands array<long>, bits array<long>")
 
 
 def whole_sets(texts: DataFrame) -> DataFrame:
@@ -106,11 +127,9 @@ def whole_sets(texts: DataFrame) -> DataFrame:
     return texts.select("id", "text").mapInArrow(read, "id long, shingles array<long>")
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """Those of the node pairs (a, b) that are similar enough: by their signatures first, then by their whole sets."""
-    sketches = nodes.select("id", "sketch")
-    both = pairs.join(sketches.withColumnsRenamed({"id": "a", "sketch": "x"}), "a").join(sketches.withColumnsRenamed({"id": "b", "sketch": "y"}), "b")
-    near = both.where(F.arrow_udf(_equal_bytes, "int")("x", "y") >= LEAST_EQUAL).select("a", "b").checkpoint()
+def _links(near: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Those of the node pairs (a, b) whose whole sets are similar enough."""
+    near = near.checkpoint()
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct().join(nodes.select("id", "first"), "id")
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.xxhash64("text") == F.col("first.text_key"))
     sets = whole_sets(documents.select("doc_id", "text").join(small(wanted), same)).dropDuplicates(["id"]).checkpoint()
@@ -119,6 +138,15 @@ def _links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFram
     return near.join(left, "a").join(right, "b").where(100 * common >= PERCENT * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _near_roots(links: DataFrame, steps: int = 3) -> DataFrame:
+    """(id, root): the smallest node within ``steps`` links (a, b) of each linked one; equal roots are connected."""
+    both = links.union(links.select("b", "a")).union(links.select("a", "a")).union(links.select("b", "b")).distinct()
+    roots = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root"))
+    for _ in range(steps - 1):
+        roots = both.join(roots, F.col("b") == F.col("id")).groupBy(F.col("a").alias("id")).agg(F.min("root").alias("root"))
+    return roots.checkpoint()
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``documents`` (doc_id, text).
 
@@ -131,27 +159,29 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     rows = signed(documents).checkpoint()
     least = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key"))
-    nodes = rows.where("node is not null").groupBy("node").agg(least.alias("first"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    nodes = rows.where("node is not null").groupBy("node").agg(least.alias("first"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     nodes = nodes.withColumn("id", F.monotonically_increasing_id()).checkpoint()
 
-    index = nodes.select("id", "n", F.explode("bands").alias("band"))
+    index = nodes.select("id", "n", F.posexplode("bands").alias("at", "band"))
     hubs = index.groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("hub"), F.count("*").alias("held")).where("held > 1").drop("held")
     shared = index.join(hubs, "band").checkpoint()
-    sizes = nodes.select(F.col("id").alias("b"), F.col("n").alias("m"))
 
     def fits(n: str, m: str) -> str:
         return f"100 * least({n}, {m}) >= {PERCENT} * greatest({n}, {m})"
 
-    first = shared.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"), "n").distinct().join(sizes, "b").where(fits("n", "m"))
-    links = _links(first.select("a", "b"), nodes, documents).checkpoint()
+    one, other = (nodes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}")) for name in "ab")
+    first = shared.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    first = first.join(one, "a").join(other, "b").where(fits("n_a", "n_b")).where(alike("bits_a", "bits_b")).select("a", "b")
+    links = _links(first, nodes, documents).checkpoint()
 
-    roots = connected_components(links)
-    sides = shared.drop("hub").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    roots = _near_roots(links)
+    sides = shared.drop("hub").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = sides.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    sides = sides.join(mixed, "band").checkpoint()
+    sides = sides.join(mixed, "band").join(nodes.select("id", "bands", "bits"), "id").checkpoint()
     x, y = sides.alias("x"), sides.alias("y")
-    apart = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & F.expr(fits("x.n", "y.n")))
-    links = links.union(_links(apart.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), nodes, documents))
+    once = "array_position(zip_with(x.bands, y.bands, (p, q) -> p = q), true) = x.at + 1"  # this is the first band that they share
+    apart = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & F.expr(fits("x.n", "y.n")) & F.expr(alike("x.bits", "y.bits")) & F.expr(once))
+    links = links.union(_links(apart.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), nodes, documents))
 
     named = nodes.select("id", "node", "first").join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     names = named.groupBy("root").agg(F.min("first").alias("named"))
