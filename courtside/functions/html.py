@@ -43,9 +43,8 @@ ENTITIES = [
     ("&amp;", "&"),
 ]
 
-# Marker left where a child element was cut out, so text on either side of it
-# stays two separate text nodes.
-_CUT = "<_/>"
+# The opening tag of an element that can hold others: not empty by its name, nor closed at once.
+_OPENS = r"(?i)^<(?!area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr)[a-z][^>]*(?<!/)>$"
 
 
 @reused
@@ -162,18 +161,21 @@ def raw_text(markup: Column) -> Column:
 
 @reused
 def own_text_nodes(markup: Column) -> Column:
-    """Text nodes that are direct children of the fragment, in order.
+    """Text nodes that are direct children of the fragment, in order, however deep its elements nest.
 
-    Child elements are removed innermost first, four levels deep, leaving a
-    marker so the text on either side stays two nodes. Nodes of length zero are
-    not nodes; blank ones are kept, as an HTML parser keeps them.
+    The fragment's tags and texts are read in order while the number of open
+    elements is kept; texts outside all of them are its own. Nodes of length zero
+    are not nodes; blank ones are kept, as an HTML parser keeps them.
     """
-    inner = r"(?is)<([a-z][a-z0-9]*)\b[^>]*>(?:[^<]|<_/>)*</\1\s*>"
-    m = markup
-    for _ in range(4):
-        m = F.regexp_replace(m, inner, _CUT)
-    nodes = F.filter(F.split(m, r"<[^>]*>"), lambda x: F.length(x) > 0)
-    return F.transform(nodes, decode_entities)
+    parts = F.regexp_extract_all(markup, F.lit("<[^>]*>|[^<]+"), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("own"))
+
+    def read(state: Column, part: Column) -> Column:
+        change = F.when(part.startswith("</"), -1).when(part.rlike(_OPENS), 1).otherwise(0)
+        own = F.when((state["depth"] == 0) & ~part.startswith("<"), F.array_append(state["own"], part)).otherwise(state["own"])
+        return F.struct(F.greatest(state["depth"] + change, F.lit(0)).alias("depth"), own.alias("own"))
+
+    return F.transform(F.aggregate(parts, start, read)["own"], decode_entities)
 
 
 @reused

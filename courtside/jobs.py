@@ -17,13 +17,13 @@ from courtside.operators.merge import merge_games
 from courtside.operators.resolve import arena_lookup as _arena_lookup
 from courtside.operators.resolve import dimension_conflicts as _dimension_conflicts
 from courtside.operators.resolve import team_lookup
-from courtside.plans import audit, boxscore, models, pages, ratings, reports, results, slate, slate_views, stats, summary
-from courtside.plans.loads import box_score_load, games_with_periods, results_load, schedule_load, team_stats_load
+from courtside.plans import audit, boxscore, history, matchups, models, pages, ratings, reports, results, slate, slate_views, stats, summary
+from courtside.plans.loads import box_score_load, date_range_load, games_with_periods, results_load, schedule_load, team_stats_load
 from courtside.session import new_workspace
 from courtside.sources.tables import Inputs, read_aliases, read_arenas, read_pages, read_teams
 from courtside.streaming.pages import PageStreamLoad, landed_pages
 
-__all__ = ["results_load", "schedule_load", "box_score_load", "team_stats_load"]
+__all__ = ["results_load", "schedule_load", "box_score_load", "team_stats_load", "date_range_load"]
 
 
 def _games(spark: SparkSession, base: str) -> DataFrame:
@@ -46,8 +46,12 @@ def current_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return pages.page_rejects(read_pages(spark, base)).select(
-        "url", "fetched_at", "kind", "page_date", "reject_reason")
+    """A verdict on every stored page; the rejected ones are also stored as a table of their own, by reason."""
+    root = new_workspace(spark, "page-rejects")
+    pages.page_rejects(read_pages(spark, base)).write.parquet(f"{root}/verdicts")
+    verdicts = spark.read.parquet(f"{root}/verdicts")
+    verdicts.where("reject_reason is not null").write.partitionBy("reject_reason").parquet(f"{root}/rejects")
+    return verdicts.select("url", "fetched_at", "kind", "page_date", "reject_reason")
 
 
 def fetch_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -70,6 +74,10 @@ def stat_page_gaps(spark: SparkSession, base: str) -> DataFrame:
     return pages.stat_page_gaps(read_pages(spark, base))
 
 
+def missing_stat_box_pages(spark: SparkSession, base: str) -> DataFrame:
+    return pages.missing_stat_box_pages(read_pages(spark, base))
+
+
 # Dimension lookups.
 
 def team_lookup_alias_wins(spark: SparkSession, base: str) -> DataFrame:
@@ -173,6 +181,10 @@ def result_corrections(spark: SparkSession, base: str) -> DataFrame:
     return audit.result_corrections(Inputs(spark, base))
 
 
+def game_history(spark: SparkSession, base: str) -> DataFrame:
+    return history.game_history(Inputs(spark, base))
+
+
 # Box pages.
 
 def box_links(spark: SparkSession, base: str) -> DataFrame:
@@ -294,6 +306,29 @@ def total_points_model(spark: SparkSession, base: str) -> DataFrame:
     return models.total_points_model(_games(spark, base), _stats(spark, base))
 
 
+def season_power_index(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings report of every season, stored as one table per season."""
+    games = _games(spark, base).checkpoint()
+    path = new_workspace(spark, "power-index")
+    report = matchups.season_power_index(games, ratings.margin_ratings(games), ratings.elo_ratings(games), read_teams(spark, base))
+    report.write.partitionBy("season").parquet(path)
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
+
+
+def strength_of_schedule(spark: SparkSession, base: str) -> DataFrame:
+    return matchups.strength_of_schedule(_games(spark, base))
+
+
+def spread_cover_record(spark: SparkSession, base: str) -> DataFrame:
+    return matchups.spread_cover_record(_games(spark, base))
+
+
+def matchup_preview(spark: SparkSession, base: str) -> DataFrame:
+    inp = Inputs(spark, base)
+    resolved = results.resolved_games(inp).checkpoint()
+    return matchups.matchup_preview(results.build_schedule(inp, resolved), merge_games(None, results.build_results(inp, resolved)), stats.build_team_stats(inp))
+
+
 # Stat reports.
 
 def stat_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -5,18 +5,52 @@ re-crawls weeks later) and sometimes stores a row twice. The newest fetch that
 has HTML is the truth; a tie on ``fetched_at`` goes to the greatest HTML so
 the choice never depends on file order.
 
-This is one aggregation keyed by ``url``. ``max`` over a struct is combined
-map-side, so a URL polled all day is reduced inside each input task before the
-shuffle and only one candidate per task crosses the network, which keeps a hot
-tournament-day URL from landing whole on one reducer.
+HTML is the bulk of the archive, so the choice is made on narrow rows: a first
+pass reduces each fetch to its time, a hash and where it is stored, and keeps one
+place for each URL. HTML itself is compared only where two different pages
+share a URL and an instant. The places go to every task, which then takes just the
+chosen rows from the files: no HTML is moved, and pages are parsed where they
+are read. Loads of a day or a month always run this way. Where there are too many
+URLs to send their places round, or the pages come from elsewhere than the
+archive's files, one aggregation over the pages picks the newest; it is combined
+map-side, so that a URL polled all day crosses the network once a task.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _CARRIED = ["kind", "page_date", "stat_name"]
+# Where a page is stored: its file and its row there. ``read_pages`` adds these.
+PLACE = ["stored_file", "stored_row"]
+# Most URLs whose places are sent to every task, at about 150 bytes each.
+MAX_PLACES = 3_000_000
+
+
+@lru_cache(maxsize=16)
+def _newest_places(src: DataFrame, kind: str | None) -> DataFrame | None:
+    """Where the newest usable fetch of each URL is stored; None if there are too many URLs to send round.
+
+    Kept for the last few archives read, since a load asks for the same pages several times.
+    """
+    rows = (src if kind is None else src.where(F.col("kind") == kind)).where(F.col("html").isNotNull())
+    digest = F.xxhash64("html", *_CARRIED)
+    narrow = rows.select("url", "fetched_at", digest.alias("digest"), *PLACE)
+    found = narrow.groupBy("url").agg(
+        F.max(F.struct("fetched_at", "digest", *PLACE)).alias("w"),
+        F.max(F.struct("fetched_at", F.bitwise_not("digest").alias("other"))).alias("v")).checkpoint()
+    if found.count() > MAX_PLACES:
+        return None
+    tied = F.col("w.digest") != F.bitwise_not("v.other")
+    urls = found.where(tied).select("url")
+    if urls.isEmpty():
+        return found.select("w.*").select(*PLACE)
+    first = rows.join(F.broadcast(urls), "url", "left_semi").groupBy("url").agg(
+        F.max(F.struct("fetched_at", "html", *_CARRIED, *PLACE)).alias("w")).select("w.*").select(*PLACE)
+    return found.where(~tied).select("w.*").select(*PLACE).unionByName(first).checkpoint()
 
 
 def current_pages(pages: DataFrame, kind: str | None = None, with_count: bool = False) -> DataFrame:
@@ -27,6 +61,10 @@ def current_pages(pages: DataFrame, kind: str | None = None, with_count: bool =
     the URL, failed fetches and stored copies included.
     """
     src = pages if kind is None else pages.where(F.col("kind") == kind)
+    if not with_count and set(PLACE) <= set(pages.columns):
+        places = _newest_places(pages, kind)
+        if places is not None:
+            return src.join(F.broadcast(places), PLACE, "left_semi").select("url", *_CARRIED, "fetched_at", "html")
     winner = F.max(
         F.when(
             F.col("html").isNotNull(),
@@ -37,9 +75,5 @@ def current_pages(pages: DataFrame, kind: str | None = None, with_count: bool =
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("fetch_count"))
     out = src.groupBy("url").agg(*aggs).where(F.col("w").isNotNull())
-    cols = [F.col("url"), F.col("w.kind").alias("kind"), F.col("w.page_date").alias("page_date"),
-            F.col("w.stat_name").alias("stat_name"), F.col("w.fetched_at").alias("fetched_at"),
-            F.col("w.html").alias("html")]
-    if with_count:
-        cols.append(F.col("fetch_count"))
-    return out.select(*cols)
+    cols = ["url", *[F.col(f"w.{c}").alias(c) for c in (*_CARRIED, "fetched_at", "html")]]
+    return out.select(*cols, *["fetch_count"] * with_count)

@@ -119,10 +119,17 @@ def line_scores(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     )
 
 
+def links_of(inp: Inputs) -> DataFrame:
+    """The box links of ``inp``'s slates, read once and kept, as every step of a box load needs them."""
+    if inp.links is None:
+        inp.links = box_links(inp.pages).checkpoint()
+    return inp.links
+
+
 def resolved_box_links(inp: Inputs) -> DataFrame:
     """Box links whose two names resolve (aliases win), with the unordered pair."""
     lookup = small(team_lookup(inp.teams, inp.aliases, alias_wins=True))
-    bl = box_links(inp.pages)
+    bl = links_of(inp)
     bl = bl.withColumn("__n1", clean_team_name(F.col("team1"))).withColumn("__n2", clean_team_name(F.col("team2")))
     bl = resolve(bl, lookup, "__n1", "team1_id")
     bl = resolve(bl, lookup, "__n2", "team2_id")
@@ -174,6 +181,19 @@ def period_updates(inp: Inputs, games: DataFrame, lines: DataFrame | None = None
     return counts.join(wide, "game_id", "left").select("game_id", *PERIOD_COLUMNS, "ot_count")
 
 
+def box_row_counts(inp: Inputs, games: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Per date: box rows found (slate links whose page reads), matched to a stored game, and skipped."""
+    parsed = (line_scores(inp.pages) if lines is None else lines).select("box_url").distinct()
+    stored = games.select("game_date", F.least("team1_id", "team2_id").alias("lo"),
+                          F.greatest("team1_id", "team2_id").alias("hi")).distinct()
+    found = links_of(inp).join(parsed, "box_url", "left_semi").groupBy("game_date").agg(F.count(F.lit(1)).alias("box_rows"))
+    matched = (resolved_box_links(inp).join(parsed, "box_url", "left_semi").join(stored, ["game_date", "lo", "hi"], "left_semi")
+               .groupBy("game_date").agg(F.count(F.lit(1)).alias("matched")))
+    matches = F.coalesce("matched", F.lit(0))
+    return found.join(matched, "game_date", "left").select(
+        "game_date", "box_rows", matches.alias("matched"), (F.col("box_rows") - matches).alias("skipped"))
+
+
 def apply_period_updates(games: DataFrame, updates: DataFrame) -> DataFrame:
     """Update stored games in place: never insert; a supplied NULL overwrites.
 

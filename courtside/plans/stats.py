@@ -24,6 +24,8 @@ TEAM_STATS = ["three-point-pct", "two-point-pct", "free-throw-pct",
               "free-throws-made-per-game", "three-point-rate"]
 STATS = TEAM_STATS + [f"opponent-{s}" for s in TEAM_STATS]
 SOURCE = "TR"
+# Where the stat pages lie; the stat's name, its date and its league follow.
+STAT_ADDRESS = "https://statboard.example/stat/"
 
 
 def stat_pages(pages: DataFrame) -> DataFrame:

@@ -99,3 +99,11 @@ REJECTS = T.StructType([
     T.StructField("reject_reason", T.StringType()),
     T.StructField("detail", T.StringType()),
 ])
+
+# How many box rows of a day's slates a load found, matched to stored games and skipped.
+BOX_COUNTS = T.StructType([
+    T.StructField("game_date", T.DateType()),
+    T.StructField("box_rows", T.LongType()),
+    T.StructField("matched", T.LongType()),
+    T.StructField("skipped", T.LongType()),
+])

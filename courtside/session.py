@@ -34,8 +34,10 @@ def tuned(spark: SparkSession) -> SparkSession:
     and partition coalescing sized for page parsing: HTML compresses about
     tenfold in a shuffle while parsing it is CPU-bound, so the default 1 MB
     floor and 64 MB target would merge a stage's pages into a handful of
-    tasks. A smaller floor and target keep the parse spread over the cores.
+    tasks. A smaller floor and target keep the parse spread over the cores. For
+    the same reason a small archive is split over all cores when it is read.
     """
+    spark.conf.set("spark.sql.files.openCostInBytes", "256k")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")

@@ -24,10 +24,13 @@ def read_pages(spark: SparkSession, base: str) -> DataFrame:
     """The raw page archive: one row per fetch, as the crawler landed it.
 
     Applies the session settings the page jobs are sized for (see
-    :func:`courtside.session.tuned`).
+    :func:`courtside.session.tuned`). Each row also tells where it is stored
+    (``stored_file``, ``stored_row``), so that the newest fetches can be picked
+    without moving their HTML.
     """
     tuned(spark)
-    return spark.read.schema(schemas.RAW_PAGES).parquet(_path(base, "raw_pages"))
+    rows = spark.read.schema(schemas.RAW_PAGES).parquet(_path(base, "raw_pages"))
+    return rows.select("*", F.col("_metadata.file_path").alias("stored_file"), F.col("_metadata.row_index").alias("stored_row"))
 
 
 def read_teams(spark: SparkSession, base: str) -> DataFrame:
@@ -46,15 +49,19 @@ class Inputs:
     """The four input tables of one archive folder, read lazily.
 
     With ``first_day`` (and ``last_day``, else that day alone), only pages requested
-    for those days are read; pages that asked for no date are then left out.
+    for those days are read; pages that asked for no date are then left out. The box
+    scores of those days are found through the slates' links instead (see
+    :func:`courtside.plans.loads.day_inputs`).
     """
 
     def __init__(self, spark: SparkSession, base: str, first_day: dt.date | None = None, last_day: dt.date | None = None):
         self.spark = spark
         self.base = base
+        self.links: DataFrame | None = None  # box links of the slates, once read
+        self.days = None if first_day is None else (first_day, last_day or first_day)
         self.pages = read_pages(spark, base)
-        if first_day is not None:
-            self.pages = self.pages.where(F.col("page_date").between(first_day, last_day or first_day))
+        if self.days:
+            self.pages = self.pages.where(F.col("page_date").between(*self.days))
         self.teams = read_teams(spark, base)
         self.aliases = read_aliases(spark, base)
         self.arenas = read_arenas(spark, base)

@@ -19,7 +19,6 @@ from courtside import jobs
 
 MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
           "October", "November", "December"]
-COMPLETED = re.compile(r"(\d+|NR)\s+(.+?)\s+(\d+),\s+(\d+|NR)\s+(.+?)\s+(\d+)")
 
 
 class SlateReader(HTMLParser):
@@ -70,6 +69,20 @@ class SlateReader(HTMLParser):
             self.cell.append(data)
 
 
+def result(game: str) -> tuple[str, int, str, int] | None:
+    """Both names and scores of ``rank name score, rank name score``, read word by word; None for other texts."""
+    words = game.split(" ")
+    ranks = [i for i, w in enumerate(words) if w == "NR" or w.isdigit()]
+    commas = [i for i, w in enumerate(words) if w[-1:] == "," and w[:-1].isdigit()]
+    if not ranks or not commas or ranks[0] + 2 > commas[0]:
+        return None
+    second = words[commas[0] + 1 :]
+    scores = [i for i, w in enumerate(second) if i > 1 and w.isdigit()]
+    if not scores or not (second[0] == "NR" or second[0].isdigit()):
+        return None
+    return " ".join(words[ranks[0] + 1 : commas[0]]), int(words[commas[0]][:-1]), " ".join(second[1 : scores[0]]), int(second[scores[0]])
+
+
 def text(nodes: list[str]) -> str:
     return " ".join(n.strip() for n in nodes if n.strip())
 
@@ -98,11 +111,10 @@ def expected_completed(base: str) -> set[tuple]:
             if len(cells) < 5:
                 continue
             game = text(cells[0]).split("MVP:")[0].strip()
-            c = COMPLETED.search(game)
-            if c:
-                s1, s2 = int(c.group(3)), int(c.group(6))
-                out.add((url, pos, c.group(2).strip(), s1, c.group(5).strip(), s2,
-                         c.group(2).strip() if s1 > s2 else c.group(5).strip()))
+            found = result(game)
+            if found:
+                one, s1, two, s2 = found
+                out.add((url, pos, one, s1, two, s2, one if s1 > s2 else two))
     return out
 
 
