@@ -33,7 +33,7 @@ def _page_base(url: Column) -> Column:
 
 
 def box_links(pages: DataFrame) -> DataFrame:
-    """Box-score link of each listed game: ``(game_date, league, team1, team2, box_url, row_pos)``.
+    """Box-score link of each listed game: ``(game_date, league, team1, team2, box_url, row_pos, url)``.
 
     Rows of the games table with exactly two team links and a box link; the
     first box link, made absolute against the slate's address. A repeated
@@ -52,10 +52,10 @@ def box_links(pages: DataFrame) -> DataFrame:
                     team_texts.alias("teams"), box_hrefs.alias("boxes"))
     r = r.where((F.size("teams") == 2) & (F.size("boxes") >= 1))
     r = r.select("game_date", "league", F.get("teams", 0).alias("team1"), F.get("teams", 1).alias("team2"),
-                 F.concat(_page_base(F.col("url")), F.get("boxes", 0)).alias("box_url"), "row_pos")
+                 F.concat(_page_base(F.col("url")), F.get("boxes", 0)).alias("box_url"), "row_pos", "url")
     key = ["game_date", "league", "team1", "team2"]
-    return (r.groupBy(*key).agg(F.max(F.struct("row_pos", "box_url")).alias("w"))
-            .select(*key, "w.box_url", "w.row_pos"))
+    return (r.groupBy(*key).agg(F.max(F.struct("row_pos", "box_url", "url")).alias("w"))
+            .select(*key, "w.box_url", "w.row_pos", "w.url"))
 
 
 def box_pages(pages: DataFrame) -> DataFrame:

@@ -56,10 +56,10 @@ def stat_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def resolved_stat_rows(inp: Inputs) -> DataFrame:
+def resolved_stat_rows(inp: Inputs, rows: DataFrame | None = None) -> DataFrame:
     """Stat rows with ``team_id`` (team names win over aliases; trimmed exact match)."""
     lookup = small(team_lookup(inp.teams, inp.aliases, alias_wins=False))
-    return resolve(stat_rows(inp.pages), lookup, "team", "team_id")
+    return resolve(stat_rows(inp.pages) if rows is None else rows, lookup, "team", "team_id")
 
 
 def build_team_stats(inp: Inputs, resolved: DataFrame | None = None) -> DataFrame:
