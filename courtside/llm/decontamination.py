@@ -196,7 +196,7 @@ def with_passages(documents: DataFrame, benchmark: DataFrame, max_items: int = M
     A passage is (item_id, start, similarity); ``start`` is its first word in the
     text, counted from 0. A null text, and items and texts without words, match
     nothing; an item with fewer than five words matches texts that consist of
-    the same words. Equal items each match.
+    the same words. Equal items each match. A column named ``passages`` is replaced.
     """
     spark = documents.sparkSession
     items = benchmark.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(F.col("item_id").cast("long"), "text")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from courtside.llm.samples import in_fold
 from courtside.llm.words import text_chunks, word_bounds
 
+PARTS = 256  # that a language's documents are dealt into, to choose the training texts
 MAX_TRAINING_TEXTS = 2_000  # for each language
 HELD_OUT = (4, 2)
 SWITCH_PRICE = 12.0  # in units of log probability
@@ -73,16 +74,17 @@ class LanguageModel:
 
 def best_paths(scores: np.ndarray, firsts: np.ndarray, price: float = SWITCH_PRICE) -> np.ndarray:
     """Language of every word on the best path of its text; text i has the words from firsts[i] to firsts[i + 1]."""
-    path = np.zeros(len(scores), np.int8)
+    kind = np.int8 if scores.shape[1] < 128 else np.int32  # of a language's number
+    path = np.zeros(len(scores), kind)
     if scores.shape[1] < 2 or not len(scores):
         return path
     sizes = np.diff(firsts)
     order = np.argsort(-sizes, kind="stable")
     begin, sizes = firsts[:-1][order], sizes[order]
     active = np.searchsorted(-sizes, -np.arange(sizes[0]), "left")  # texts longer than each step
-    came = np.zeros(scores.shape, np.int8)
+    came = np.zeros(scores.shape, kind)
     value = np.zeros((len(sizes), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=kind)
     for step, n in enumerate(active.tolist()):
         now, at = value[:n], begin[:n] + step
         top = now.argmax(1)
@@ -91,7 +93,7 @@ def best_paths(scores: np.ndarray, firsts: np.ndarray, price: float = SWITCH_PRI
         came[at] = np.where(stay, own, top[:, None])
         now = np.where(stay, now, best[:, None]) + scores[at]
         value[:n] = now - now.max(1, keepdims=True)  # only differences matter, and stay exact in long texts
-    state = value.argmax(1).astype(np.int8)
+    state = value.argmax(1).astype(kind)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         at = begin[:n] + step
@@ -117,9 +119,13 @@ def train(documents: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> Language
                 at = np.flatnonzero(total[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at, pa.int64()), pa.array(total[at])], ["lang", "bucket", "n"])
 
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    part = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(PARTS))
     chosen = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold(*HELD_OUT))
-    chosen = chosen.select("doc_id", "lang", rank.alias("rank")).where(F.col("rank") <= max_texts).select("doc_id").distinct()
+    for group in (["lang", part], ["lang"]):  # each part first, so that no task ranks all documents of a language
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        chosen = chosen.select("doc_id", "lang", rank.alias("rank")).where(F.col("rank") <= max_texts)
+    chosen = chosen.select("doc_id").distinct()
     texts = documents.where("lang is not null and text is not null").select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
     rows = texts.mapInArrow(read, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     names = sorted(rows["lang"].unique())
@@ -134,8 +140,10 @@ def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Spans are (lang, start, end) over the text's words, the end excluded. The
     text's language is the one with most letters, its score their share. A null
-    text, and one without a letter, is ``und`` with score 0 and no spans.
+    text, and one without a letter, is ``und`` with score 0 and no spans. Columns of
+    ``documents`` with these three names are replaced.
     """
+    documents = documents.drop("lang_pred", "lang_score", "lang_spans")
     spans = "array<struct<lang:string,start:long,end:long>>"
     if not model.names:
         return documents.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("lang_score"), F.array().cast(spans).alias("lang_spans"))
@@ -169,10 +177,11 @@ def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.concat_arrays(found) if found else label([(np.zeros((0, len(model.names)), np.float32), np.zeros(0), np.zeros(1, int))])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    found = documents.withColumn("_found", F.arrow_udf(read, f"struct<lang:string,score:double,spans:{spans}>")(F.col("text")))
+    whole = documents.select("text", F.struct("*").alias("row"))
+    found = whole.withColumn("found", F.arrow_udf(read, f"struct<lang:string,score:double,spans:{spans}>")(F.col("text")))
     return found.select(
-        *documents.columns, F.when(lettered, F.col("_found.lang")).otherwise(UNKNOWN).alias("lang_pred"), F.when(lettered, F.col("_found.score")).otherwise(0.0).alias("lang_score"),
-        F.when(lettered, F.col("_found.spans")).otherwise(F.array().cast(spans)).alias("lang_spans"))
+        "row.*", F.when(lettered, F.col("found.lang")).otherwise(UNKNOWN).alias("lang_pred"), F.when(lettered, F.col("found.score")).otherwise(0.0).alias("lang_score"),
+        F.when(lettered, F.col("found.spans")).otherwise(F.array().cast(spans)).alias("lang_spans"))
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -92,8 +92,8 @@ def take_words(documents: DataFrame, seed: int = 7, block_words: int = BLOCK_WOR
     sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))).checkpoint()
     blocks = int((sources.agg(F.sum("target")).first()[0] or 0) / block_words + 0.5)
     claims = sources.select(F.lit(0).alias("group"), F.col("source_id").alias("item"), F.col("target").alias("share"), F.lit(blocks).alias("total"))
-    quotas = sources.join(apportion(claims).withColumnRenamed("item", "source_id"), "source_id")
-    quotas = quotas.select("source_id", F.col("source").alias("name"), "source_size", "target", "seats").checkpoint()
+    quotas = sources.join(apportion(claims).withColumnRenamed("item", "source_id"), "source_id", "left")  # without any word there are no seats
+    quotas = quotas.select("source_id", F.col("source").alias("name"), "source_size", "target", F.coalesce("seats", F.lit(0)).alias("seats")).checkpoint()
 
     shard = F.pmod(F.xxhash64("place"), F.floor(F.col("source_size") / shard_words) + 1)
 

@@ -3,11 +3,11 @@
 The page is read once as events. Every block (paragraph, heading, list item,
 table cell) becomes a line with its text length and number of tags. Parts that
 are never article text, such as menus, forms, adverts and reader comments, are
-skipped by element, role or class name, but no name skips an element that holds
-most of the text. Over the remaining lines the ratio of
+skipped by element, role or class name. But for comments and consent notices, no name
+skips an element that holds most of the text. Over the remaining lines the ratio of
 text to tags is smoothed, and lines above a threshold form content clusters. The
-article element that holds a cluster, or on pages without one the smallest container
-around all clusters, gives all of its lines, so that a short paragraph, a list or
+article elements, or on pages without one the smallest container around all
+clusters, give all of their lines, so that a short paragraph, a list or
 a table between long paragraphs is kept.
 """
 
@@ -28,14 +28,29 @@ SKIPPED = frozenset(["aside", "button", "canvas", "dialog", "footer", "form", "h
 BLOCKS = frozenset(["address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"]) | SKIPPED
 #: Elements without an end tag.
 VOID = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"])
-#: Words in a class, id or role that mark parts around the article.
-MARKS = frozenset(["ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"])
-#: Whole names of reader comments, which are no article text however long they are.
-COMMENTS = frozenset(["comment", "comment-list", "comments", "comments-area", "disqus_thread", "replies", "reply"])
+#: Words that mark readers' comments and consent notices, which are no article text however long they are.
+ALWAYS = frozenset(["comment", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "replies", "reply"])
+#: Words in a class, id or role that mark other parts around the article.
+MARKS = frozenset(["advert", "advertisement", "breadcrumb", "breadcrumbs", "complementary", "contentinfo", "footer", "masthead", "modal", "navbar", "navigation", "newsletter", "pagination", "popup", "sidebar", "signup", "sponsored", "subscribe", "toolbar"])
+#: Words that do so only in names made of such words and of words for a part of a page: not in "share-price".
+VAGUE = frozenset(["ad", "ads", "banner", "menu", "nav", "notice", "promo", "promotion", "related", "search", "share", "sharing", "social", "sponsor", "widget"])
+PARTS = frozenset(["area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "footer", "form", "icons", "inner", "item", "items", "left", "links", "list", "main", "media", "page", "panel", "posts", "right", "section", "site", "slot", "top", "unit", "wrapper"])
+#: Words that say what a page has or allows, as in "has-sidebar" and "comments-open".
+STATES = frozenset(["closed", "enabled", "has", "no", "open", "with", "without"])
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
 THRESHOLD = 0.5  # of the mean smoothed ratio
 
 
+def skipping(name: str) -> int:
+    """What a class, id or role says of its element: 2 never article text, 1 a part around the article, 0 nothing."""
+    words = set(re.split(r"[^a-z]+", name.lower())) - {""}
+    if words & STATES:
+        return 0
+    if words & ALWAYS:
+        return 2
+    return int(bool(words & MARKS) or bool(words & VAGUE) and words <= VAGUE | PARTS)
+
+
 class _Lines(HTMLParser):
     """Collects (text, tags, container) for each block of text that may be content.
 
@@ -76,11 +91,12 @@ class _Lines(HTMLParser):
         within = any(x[0] in ("article", "main") for x in self.open)
         found = dict(attrs)
         if marks is not None and tag not in ("html", "body", "article", "main"):
-            name = " ".join(found.get(k) or "" for k in ("class", "id", "role")).lower()
+            names = " ".join(found.get(k) or "" for k in ("class", "id", "role")).split()
+            skips = max(map(skipping, names), default=0)
             hidden = "hidden" in found or "display:none" in (found.get("style") or "").replace(" ", "").lower()
-            if tag in SKIPPED or hidden or tag == "header" and not within or not COMMENTS.isdisjoint(name.split()):
+            if tag in SKIPPED or hidden or tag == "header" and not within or skips == 2:
                 marks = None
-            elif self.elements not in self.wrappers and not MARKS.isdisjoint(re.split(r"[^a-z]+", name)):
+            elif self.elements not in self.wrappers and skips:
                 marks = (*marks, self.elements)
         if tag in ("article", "main") or tag in ("div", "section", "td", "ul", "ol", "table") and not within:
             self.parents.append(container)
@@ -152,6 +168,8 @@ def main_text(html: str | None) -> str:
     chosen = set(boxes[smooth >= THRESHOLD * smooth.mean()].tolist())
     if parser.articles.isdisjoint(boxes.tolist()):
         chosen = _enclosed(chosen, parser.parents)
+    else:
+        chosen |= parser.articles  # a page's headline or second article may be short
     return "\n".join(text for text, _, box in lines if box in chosen)
 
 

@@ -174,7 +174,10 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_
 
 
 def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``documents`` with ``quality_score`` (0 to 1) of every whole text; a null text scores as an empty one."""
+    """``documents`` with ``quality_score`` (0 to 1) of every whole text; a null text scores as an empty one.
+
+    A column of that name is replaced.
+    """
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(measure(texts)))
