@@ -16,17 +16,22 @@ from courtside.session import new_workspace
 MIN_LANGUAGE_SHARE = 0.4  # of a text's letters that its main language must have
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """(text, document): each text next to its whole row, so that a finding cannot replace a column of the documents."""
+    return docs.select("text", F.struct("*").alias("document"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learnt from the labelled ones, takes for good."""
     model = quality.train(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score_quality(docs, model).where(F.col("quality_score") >= quality.CUTOFF).select(*docs.columns)
+    return quality.score_quality(whole_rows(docs), model).where(F.col("quality_score") >= quality.CUTOFF).select("document.*")
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters and a main language."""
     model = language.train(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    found = language.label_languages(docs, model)
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= MIN_LANGUAGE_SHARE)).select(*docs.columns)
+    found = language.label_languages(whole_rows(docs), model)
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("lang_score") >= MIN_LANGUAGE_SHARE)).select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +41,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = decontamination.with_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(F.size("passages") == 0).select(*docs.columns)
+    found = decontamination.with_passages(whole_rows(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where(F.size("passages") == 0).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
