@@ -100,6 +100,10 @@ def unresolved_team_names(spark: SparkSession, base: str) -> DataFrame:
     return audit.unresolved_team_names(Inputs(spark, base))
 
 
+def alias_proposals(spark: SparkSession, base: str) -> DataFrame:
+    return audit.alias_proposals(stats.resolved_stat_rows(Inputs(spark, base)))
+
+
 def distinct_names_approx(spark: SparkSession, base: str) -> DataFrame:
     return audit.distinct_names_approx(Inputs(spark, base))
 
@@ -291,6 +295,10 @@ def margin_ratings(spark: SparkSession, base: str) -> DataFrame:
     return ratings.margin_ratings(_games(spark, base))
 
 
+def adjusted_efficiency(spark: SparkSession, base: str) -> DataFrame:
+    return ratings.adjusted_efficiency(_games(spark, base))
+
+
 def elo_ratings(spark: SparkSession, base: str) -> DataFrame:
     return ratings.elo_ratings(_games(spark, base))
 
@@ -323,6 +331,10 @@ def spread_cover_record(spark: SparkSession, base: str) -> DataFrame:
     return matchups.spread_cover_record(_games(spark, base))
 
 
+def stat_win_value(spark: SparkSession, base: str) -> DataFrame:
+    return matchups.stat_win_value(_games(spark, base), _stats(spark, base))
+
+
 def matchup_preview(spark: SparkSession, base: str) -> DataFrame:
     inp = Inputs(spark, base)
     resolved = results.resolved_games(inp).checkpoint()

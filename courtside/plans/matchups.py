@@ -90,3 +90,34 @@ def season_power_index(games: DataFrame, ratings: DataFrame, elo: DataFrame, tea
     rows = rows.join(elo.drop("games"), ["season", "team_id"], "left").join(teams.select("team_id", "team_name"), "team_id", "left")
     ranked = rank_within(rows, "season", "rating", "rating_rank")
     return ranked.select("season", "rating_rank", "team_id", "team_name", "wins", "losses", "rating", "elo")
+
+
+def stat_win_value(games: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per season and stat: how often the team with the higher value won, and how the difference goes with the margin.
+
+    A team's value is its latest one dated before the game in the same season. Games
+    count for a stat if both teams have one. The correlation is taken about zero,
+    as both difference and margin are the winner's less the loser's.
+    """
+    def day(date: str) -> Column:
+        return F.datediff(F.col(date), F.lit("1970-01-01")).alias("day")
+
+    margin = (F.col("winner_score") - F.col("loser_score")).cast("double").alias("margin")
+    sides = games.where("winner_id <> loser_id").select("season", "game_id", margin, season_start(F.col("game_date")).alias("year"), day("game_date"), F.inline(F.array(
+        F.struct(F.col("winner_id").alias("team_id"), F.lit(True).alias("won")), F.struct(F.col("loser_id").alias("team_id"), F.lit(False).alias("won")))))
+    values = stats.where("stat_value is not null").select("team_id", season_start(F.col("stat_date")).alias("year"), day("stat_date"), "stat_name", "stat_value")
+    before = Window.partitionBy("team_id", "year").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    latest = [F.last(F.when(F.col("stat_name") == stat, F.col("stat_value")), ignorenulls=True).over(before).alias(name) for stat, name in WIDE_NAMES.items()]
+    known = sides.unionByName(values, allowMissingColumns=True).select("season", "game_id", "margin", "won", *latest).where("game_id is not null")
+
+    def lead(name: str) -> Column:
+        return F.max(F.when(F.col("won"), F.col(name))) - F.max(F.when(~F.col("won"), F.col(name)))
+
+    per_game = known.groupBy("game_id").agg(F.first("season").alias("season"), F.first("margin").alias("margin"), F.array(
+        *[F.struct(F.lit(stat).alias("stat_name"), lead(name).alias("lead")) for stat, name in WIDE_NAMES.items()]).alias("leads"))
+    leads = per_game.select("season", "margin", F.inline("leads")).where("lead is not null")
+    scale = F.sqrt(F.sum(F.col("lead") ** 2) * F.sum(F.col("margin") ** 2))
+    share = F.sum(F.col("lead") * F.col("margin")) / scale
+    return leads.groupBy("season", "stat_name").agg(
+        F.count("*").alias("games"), F.count_if(F.col("lead") > 0).alias("higher_wins"), F.count_if(F.col("lead") == 0).alias("equal_values"),
+        F.when(scale > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), share))).alias("correlation"))

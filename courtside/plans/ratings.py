@@ -1,92 +1,115 @@
-"""Team ratings fitted to game margins, solved as a distributed linear system.
-
-Per season, ratings ``r`` minimise ``Σ (margin − (r_winner − r_loser))²``.
-The normal equations are ``L r = b``: ``L`` is the Laplacian of the season's
-games graph (games played on the diagonal, minus meetings off it) and ``b`` a
-team's total margin. ``L`` is singular, one null vector per connected group
-of teams, and ``b`` sums to zero over each group. Conjugate gradients started
-from zero stay orthogonal to the null space, so they converge to the
-solution whose ratings average zero within every group: the rating wanted.
-
-Every vector is a DataFrame keyed by ``(season, team_id)``; the product
-``L p`` is a join of the edge list with ``p`` and an aggregation, so the work
-is spread over the cluster and grows with the games, not with one task. The
-only values brought to the driver are a few scalars per season (step sizes
-and residual norms). The vector's lineage is cut with a reliable checkpoint
-once per iteration, after the step.
+"""Team ratings: margins and efficiencies fitted to all games of a season, and sequential Elo.
+
+A fit is a linear system with one unknown per team, whose matrix holds the
+season's meetings. ``solve`` runs conjugate gradients on all systems at once. A
+team's row carries its opponents, so each step is one pass in which every team
+sends its value to them: a single shuffle of teams, not of games. Only a few
+sums per system (step sizes and residual norms) reach the driver, and every
+step ends in a reliable checkpoint.
 """
 
 from __future__ import annotations
 
+from math import inf
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Stop when a season's residual norm falls below this fraction of its ``b``.
-RELATIVE_TOLERANCE = 1e-9
 # Conjugate gradients end in at most n steps for n teams in exact arithmetic;
 # the bound only guards against a system that stops improving.
 MAX_ITERATIONS = 2000
 
 
-def _scalar_map(values: dict[int, float]) -> Column:
-    """A literal season → value map, for per-season step sizes."""
-    args: list[Column] = []
-    for k, v in values.items():
-        args += [F.lit(int(k)), F.lit(float(v))]
-    return F.create_map(*args) if args else F.create_map().cast("map<int,double>")
+def _by_system(values: dict[int, float]) -> Column:
+    """Each row's entry of a few values per system."""
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("system")]
+
+
+def solve(rows: DataFrame, tolerance: float) -> DataFrame:
+    """(system, team_id, x) with ``diagonal * x + sum of weight * x of the linked teams = b`` for every row.
+
+    ``rows`` are (system, team_id, diagonal, links, b), ``links`` an array of (team_id,
+    weight). Every system must be symmetric and have no negative eigenvalue; a
+    singular one gives its smallest solution. A system is solved when its
+    residual's norm is below ``tolerance`` times that of ``b``.
+    """
+    zero = F.lit(0.0)
+    state = rows.select("system", "team_id", "diagonal", "links", zero.alias("x"), F.col("b").alias("r"), zero.alias("p"), zero.alias("s"))
+    gamma: dict[int, float] = {}
+    alpha: dict[int, float] = {}
+    limit: dict[int, float] = {}
+    for _ in range(MAX_ITERATIONS):
+        own = state.select("system", "team_id", (F.col("diagonal") * F.col("r")).alias("part"), F.struct("diagonal", "links", "x", "r", "p", "s").alias("own"))
+        sent = state.select("system", "r", F.explode("links").alias("link")).select("system", "link.team_id", (F.col("link.weight") * F.col("r")).alias("part"))
+        state = own.unionByName(sent, allowMissingColumns=True).groupBy("system", "team_id").agg(
+            F.sum("part").alias("w"), F.first("own", ignorenulls=True).alias("own")).select("system", "team_id", "w", "own.*").checkpoint()
+        sums = {s: (rr, wr) for s, rr, wr in state.groupBy("system").agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("w") * F.col("r"))).collect()}
+        limit = limit or {s: tolerance**2 * rr for s, (rr, _) in sums.items()}
+        if all(rr <= limit[s] for s, (rr, _) in sums.items()):
+            return state.select("system", "team_id", "x")
+        beta = {s: rr / gamma.get(s, inf) if rr > limit[s] else 0.0 for s, (rr, _) in sums.items()}
+        alpha = {s: rr / (wr - beta[s] * rr / alpha.get(s, inf)) if rr > limit[s] else 0.0 for s, (rr, wr) in sums.items()}
+        gamma = {s: rr for s, (rr, _) in sums.items()}
+        p, s = (F.col(new) + _by_system(beta) * F.col(old) for new, old in (("r", "p"), ("w", "s")))
+        state = state.withColumns({"p": p, "s": s}).withColumns({"x": F.col("x") + _by_system(alpha) * F.col("p"), "r": F.col("r") - _by_system(alpha) * F.col("s")})
+    raise RuntimeError(f"ratings did not converge in {MAX_ITERATIONS} steps")
 
 
 def margin_ratings(games: DataFrame) -> DataFrame:
-    """``(team_id, season, rating, games)``: least-squares margin ratings per season."""
+    """``(team_id, season, rating, games)``: ratings whose differences best explain the season's margins.
+
+    They minimise the sum of ``(margin - (rating of winner - rating of loser))²`` and
+    average zero within every group of teams connected by games.
+    """
     margin = (F.col("winner_score") - F.col("loser_score")).cast("double")
-    sides = games.select("season", F.col("winner_id").alias("team_id"), F.col("loser_id").alias("opp"),
-                         margin.alias("m")).unionByName(
-        games.select("season", F.col("loser_id").alias("team_id"), F.col("winner_id").alias("opp"),
-                     (F.lit(0.0) - margin).alias("m")))
-    edges = sides.groupBy("season", "team_id", "opp").agg(F.count(F.lit(1)).cast("double").alias("w")).persist()
-    nodes = sides.groupBy("season", "team_id").agg(F.count(F.lit(1)).alias("games"),
-                                                   F.sum("m").alias("b")).persist()
-
-    def times_laplacian(vec: DataFrame) -> DataFrame:
-        """``(season, team_id, ap)`` = ``L p`` for the ``p`` column of ``vec``."""
-        off = edges.join(vec.select("season", F.col("team_id").alias("opp"), F.col("p").alias("po")),
-                         ["season", "opp"]).groupBy("season", "team_id").agg(F.sum(F.col("w") * F.col("po")).alias("wp"))
-        return vec.join(off, ["season", "team_id"], "left").select(
-            "season", "team_id",
-            (F.col("games") * F.col("p") - F.coalesce(F.col("wp"), F.lit(0.0))).alias("ap"))
-
-    vec = nodes.select("season", "team_id", "games", F.lit(0.0).alias("x"), F.col("b").alias("r"),
-                       F.col("b").alias("p")).checkpoint(eager=True)
-    norms = {r["season"]: (r["rr"], r["bb"]) for r in vec.groupBy("season").agg(
-        F.sum(F.col("r") * F.col("r")).alias("rr"), F.sum(F.col("r") * F.col("r")).alias("bb")).collect()}
-    rs = {s: rr for s, (rr, _) in norms.items()}
-    limit = {s: (RELATIVE_TOLERANCE ** 2) * bb for s, (_, bb) in norms.items()}
-    active = {s for s in rs if rs[s] > limit[s]}
-    for _ in range(MAX_ITERATIONS):
-        if not active:
-            break
-        ap = times_laplacian(vec)
-        step = vec.join(ap, ["season", "team_id"]).persist()
-        pap = {r["season"]: r["pap"] for r in step.groupBy("season").agg(
-            F.sum(F.col("p") * F.col("ap")).alias("pap")).collect()}
-        alpha = {s: (rs[s] / pap[s] if s in active and pap.get(s) else 0.0) for s in rs}
-        a = _scalar_map(alpha)[F.col("season")]
-        moved = step.select("season", "team_id", "games", "p", (F.col("x") + a * F.col("p")).alias("x"),
-                            (F.col("r") - a * F.col("ap")).alias("r"))
-        moved = moved.checkpoint(eager=True)
-        step.unpersist()
-        new_rs = {r["season"]: r["rr"] for r in moved.groupBy("season").agg(
-            F.sum(F.col("r") * F.col("r")).alias("rr")).collect()}
-        beta = {s: (new_rs[s] / rs[s] if s in active and rs[s] > 0 else 0.0) for s in rs}
-        bt = _scalar_map(beta)[F.col("season")]
-        vec = moved.select("season", "team_id", "games", "x", "r", (F.col("r") + bt * F.col("p")).alias("p"))
-        rs = {s: (new_rs[s] if s in active else rs[s]) for s in rs}
-        active = {s for s in active if rs[s] > limit[s]}
-    edges.unpersist()
-    nodes.unpersist()
-    if active:
-        raise RuntimeError(f"margin ratings did not converge for the seasons {sorted(active)}")
-    return vec.select("team_id", "season", F.col("x").alias("rating"), F.col("games").cast("long").alias("games"))
+    sides = games.select("season", F.inline(F.array(
+        F.struct(F.col("winner_id").alias("team_id"), F.col("loser_id").alias("opponent_id"), margin.alias("margin")),
+        F.struct(F.col("loser_id").alias("team_id"), F.col("winner_id").alias("opponent_id"), (-margin).alias("margin")))))
+    met = sides.groupBy("season", "team_id", "opponent_id").agg(F.count("*").alias("met"), F.sum("margin").alias("margin"))
+    teams = met.groupBy("season", "team_id").agg(
+        F.sum("met").alias("games"), F.sum("margin").alias("b"),
+        F.collect_list(F.struct(F.col("opponent_id").alias("team_id"), (-F.col("met")).cast("double").alias("weight"))).alias("links")).checkpoint()
+    found = solve(teams.select(F.col("season").alias("system"), "team_id", F.col("games").cast("double").alias("diagonal"), "links", "b"), 1e-9)
+    return teams.select("season", "team_id", "games").join(found.withColumnRenamed("system", "season"), ["season", "team_id"]).select(
+        "team_id", "season", F.col("x").alias("rating"), "games")
+
+
+def adjusted_efficiency(games: DataFrame) -> DataFrame:
+    """``(team_id, season, games, off_eff, def_eff, net_eff)``: points per 100 possessions, adjusted for opponents.
+
+    A game gives each team a rate. With the season's mean rate M, a rate is explained
+    as M + attack of the scoring team + defence of the other; both minimise the
+    squared errors plus their own squares, which draws teams with few games to
+    the mean. Both rates of a game share its possessions, so the sum and the
+    difference of attack and defence are two separate systems. Games without
+    possessions, and those of a team against itself, are left out.
+    """
+    def rate(points: str) -> Column:
+        return 100 * F.col(points) / F.col("actual_possessions")
+
+    def side(team: str, other: str, scored: str, allowed: str) -> Column:
+        return F.struct(F.col(team).alias("team_id"), F.col(other).alias("opponent_id"), rate(scored).alias("scored"), rate(allowed).alias("allowed"))
+
+    sides = games.where("actual_possessions > 0 and winner_id <> loser_id").select("season", F.inline(F.array(
+        side("winner_id", "loser_id", "winner_score", "loser_score"), side("loser_id", "winner_id", "loser_score", "winner_score"))))
+    met = sides.groupBy("season", "team_id", "opponent_id").agg(F.count("*").alias("met"), F.sum("scored").alias("scored"), F.sum("allowed").alias("allowed")).checkpoint()
+    means = met.groupBy("season").agg((F.sum("scored") / F.sum("met")).alias("mean"))
+    teams = met.groupBy("season", "team_id").agg(
+        F.sum("met").alias("games"), F.sum("scored").alias("scored"), F.sum("allowed").alias("allowed"),
+        F.collect_list(F.struct(F.col("opponent_id").alias("team_id"), F.col("met").cast("double").alias("weight"))).alias("links")).join(F.broadcast(means), "season").checkpoint()
+
+    def system(sign: int, b: Column) -> Column:
+        """The system of attack + defence (sign 1) or attack - defence (sign -1); even and odd numbers tell them apart."""
+        links = F.transform("links", lambda link: F.struct(link["team_id"].alias("team_id"), (sign * link["weight"]).alias("weight")))
+        return F.struct((2 * F.col("season") + int(sign > 0)).alias("system"), (F.col("games") + 1.0).alias("diagonal"), links.alias("links"), b.alias("b"))
+
+    total, net = F.col("scored") + F.col("allowed") - 2 * F.col("games") * F.col("mean"), F.col("scored") - F.col("allowed")
+    found = solve(teams.select("team_id", F.inline(F.array(system(1, total), system(-1, net)))), 1e-12)
+    found = found.groupBy(F.floor(F.col("system") / 2).cast("int").alias("season"), "team_id").agg(
+        F.sum(F.when(F.col("system") % 2 != 0, F.col("x"))).alias("total"), F.sum(F.when(F.col("system") % 2 == 0, F.col("x"))).alias("net"))
+    return teams.join(found, ["season", "team_id"]).select(
+        "team_id", "season", "games", (F.col("mean") + (F.col("total") + F.col("net")) / 2).alias("off_eff"),
+        (F.col("mean") + (F.col("total") - F.col("net")) / 2).alias("def_eff"), F.col("net").alias("net_eff"))
 
 
 # Elo: every team starts each season at this rating; a game moves the winner
