@@ -117,63 +117,42 @@ def adjusted_efficiency(games: DataFrame) -> DataFrame:
 ELO_START = 1500.0
 ELO_K = 20.0
 ELO_SCALE = 400.0
+ELO_EXACT = 1e-9  # a further sweep that moves no rating by more than this is the last
 
 
-def team_groups(games: DataFrame) -> DataFrame:
-    """``(season, team_id, group_id)``: connected groups of teams that played each other.
-
-    Minimum-label propagation over the season's games graph: every team takes
-    the smallest label among itself and its opponents until nothing changes.
-    Each round is a join and an aggregation; the number of rounds is the
-    longest shortest path inside a group. Lineage is cut every round.
-    """
-    edges = games.select("season", F.col("winner_id").alias("a"), F.col("loser_id").alias("b")).unionByName(
-        games.select("season", F.col("loser_id").alias("a"), F.col("winner_id").alias("b"))).distinct().persist()
-    labels = edges.select("season", F.col("a").alias("team_id")).distinct().withColumn(
-        "group_id", F.col("team_id")).checkpoint(eager=True)
-    while True:
-        reach = edges.join(labels.select("season", F.col("team_id").alias("b"), F.col("group_id").alias("gb")),
-                           ["season", "b"]).groupBy("season", F.col("a").alias("team_id")).agg(
-            F.min("gb").alias("gn"))
-        nxt = labels.join(reach, ["season", "team_id"], "left").select(
-            "season", "team_id", F.least(F.col("group_id"), F.coalesce(F.col("gn"), F.col("group_id"))).alias("group_id"),
-            (F.col("gn") < F.col("group_id")).alias("moved")).checkpoint(eager=True)
-        changed = nxt.where(F.col("moved")).limit(1).count()
-        labels = nxt.drop("moved")
-        if changed == 0:
-            break
-    edges.unpersist()
-    return labels
-
-
-def _elo_group(pdf):
-    """Sequential Elo over one group's season, games already in order."""
-    import pandas as pd
-
-    pdf = pdf.sort_values(["game_date", "game_id"])
-    rating: dict[int, float] = {}
-    played: dict[int, int] = {}
-    for w, l in zip(pdf["winner_id"].tolist(), pdf["loser_id"].tolist()):
-        rw, rl = rating.get(w, ELO_START), rating.get(l, ELO_START)
-        change = ELO_K * (1.0 - 1.0 / (1.0 + 10.0 ** ((rl - rw) / ELO_SCALE)))
-        rating[w], rating[l] = rw + change, rl - change
-        played[w], played[l] = played.get(w, 0) + 1, played.get(l, 0) + 1
-    season = int(pdf["season"].iloc[0])
-    return pd.DataFrame({"team_id": list(rating), "season": season, "elo": list(rating.values()),
-                         "games": [played[t] for t in rating]})
+def _elo_after(rating: Column, game: Column, team: Column) -> Column:
+    """A team's rating after a game; a game against itself leaves it as it is."""
+    expected = 1 / (1 + F.pow(F.lit(10.0), (game["theirs"] - rating) / ELO_SCALE))
+    return rating + F.when(game["other_id"] != team, ELO_K * (game["won"].cast("double") - expected)).otherwise(0.0)
 
 
 def elo_ratings(games: DataFrame) -> DataFrame:
     """``(team_id, season, elo, games)``: each team's Elo after its last game of the season.
 
-    Games are applied one by one in order of date, then game id. Teams in
-    different connected groups never affect each other, so each group's
-    season is an independent sequence, run as one pandas task per group:
-    the largest task is one league's season, not the archive.
+    Games count in order of date, then game id. A team's season is a short sequence
+    once its opponents' ratings before each game are known. So every sweep runs
+    all teams' seasons with the opponents' ratings of the sweep before, then each
+    team sends its new ratings to its opponents. The first n games of any chain
+    are exact after n sweeps, and as one game moves a rating little, about a dozen
+    sweeps settle all of them. A task holds single teams' seasons, never a league.
     """
-    g = games.select("season", "game_date", "game_id", "winner_id", "loser_id")
-    groups = team_groups(g)
-    keyed = g.join(groups.select("season", F.col("team_id").alias("winner_id"), "group_id"),
-                   ["season", "winner_id"])
-    return keyed.groupBy("season", "group_id").applyInPandas(
-        _elo_group, "team_id bigint, season int, elo double, games bigint").select("team_id", "season", "elo", "games")
+    def game(other: Column, won: Column, theirs: Column, mine: Column) -> Column:
+        """A game as one side sees it: the opponent, its rating before the game, and the own one of the sweep before."""
+        return F.struct(other.alias("other_id"), won.alias("won"), theirs.alias("theirs"), mine.alias("mine"))
+
+    start = F.lit(ELO_START)
+    sides = games.select("season", "game_date", "game_id", F.inline(F.array(
+        F.struct(F.col("winner_id").alias("team_id"), game(F.col("loser_id"), F.lit(True), start, start).alias("game")),
+        F.struct(F.col("loser_id").alias("team_id"), game(F.col("winner_id"), F.lit(False), start, start).alias("game")))))
+    first = F.struct(start.alias("elo"), F.array().cast("array<double>").alias("before"))
+    while True:
+        season = F.array_sort(F.collect_list(F.struct("game_date", "game_id", "game.*")))
+        run = F.aggregate("games", first, lambda so_far, g: F.struct(
+            _elo_after(so_far["elo"], g, F.col("team_id")).alias("elo"), F.array_append(so_far["before"], so_far["elo"]).alias("before")))
+        teams = sides.groupBy("season", "team_id").agg(season.alias("games")).withColumn("run", run).checkpoint()
+        played = teams.select("season", "team_id", F.inline(F.arrays_zip("games", F.col("run.before").alias("before")))).select("season", "team_id", "games.*", "before")
+        moved = played.agg(F.max(F.abs(F.col("before") - F.col("mine")))).first()[0]
+        if moved is None or moved <= ELO_EXACT:
+            return teams.select("team_id", "season", F.col("run.elo").alias("elo"), F.size("games").cast("long").alias("games"))
+        sides = played.select("season", "game_date", "game_id", F.col("other_id").alias("team_id"),
+                              game(F.col("team_id"), ~F.col("won"), F.col("before"), F.col("theirs")).alias("game"))

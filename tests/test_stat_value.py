@@ -49,8 +49,21 @@ def test_adjusted_efficiency_solves_the_penalised_fit(spark):
         assert (got[key].off_eff, got[key].def_eff, got[key].net_eff) == pytest.approx((attack, defence, attack - defence), rel=1e-7, abs=1e-7)
 
 
+def test_elo_follows_games_of_one_day_in_order(spark):
+    games, elo, played = made_up_games(300), defaultdict(lambda: 1500.0), defaultdict(int)
+    for game_id, season, _, winner, loser, *_ in sorted(games, key=lambda g: (g[2], g[0])):
+        gain = 20 / (1 + 10 ** ((elo[season, winner] - elo[season, loser]) / 400))
+        for team, change in ((winner, gain), (loser, -gain)):
+            elo[season, team] += change
+            played[season, team] += 1
+    got = {(r.season, r.team_id): r for r in ratings.elo_ratings(spark.createDataFrame(games, GAMES)).collect()}
+    assert {key: r.games for key, r in got.items()} == played
+    assert {key: r.elo for key, r in got.items()} == pytest.approx(dict(elo), abs=1e-7)
+
+
 def test_ratings_of_no_games_are_empty(spark):
     none = spark.createDataFrame([], GAMES)
+    assert ratings.elo_ratings(none).count() == 0
     assert ratings.adjusted_efficiency(none).count() == 0 and ratings.margin_ratings(none).count() == 0
 
 
