@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.components import connected_components
+from courtside.llm.components import connected_components, short_lived_shuffles
 from courtside.llm.words import mix, shingle_runs, shingle_sets
 from courtside.operators.joins import small
 from courtside.session import checkpoint_root
@@ -147,21 +147,16 @@ def _near_roots(links: DataFrame, steps: int = 3) -> DataFrame:
     return roots.checkpoint()
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``documents`` (doc_id, text).
-
-    Documents link at a Jaccard similarity of 85% of their distinct five-word shingles; a
-    shorter text is one shingle. ``component_id`` is the smallest doc_id that links
-    reach, and ``kept`` marks the rows that bear it. A null, empty or blank text
-    has no shingles and links with nothing. Repeated rows link with each other. A
-    null doc_id is kept only if no linked row has an id. Other columns are ignored.
-    """
-    checkpoint_root(documents.sparkSession)
+def _rows_and_nodes(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row with its signature, and one node for each distinct shingle set."""
     rows = signed(documents).checkpoint()
     least = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key"))
     nodes = rows.where("node is not null").groupBy("node").agg(least.alias("first"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
-    nodes = nodes.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    return rows, nodes.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+
 
+def _all_links(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar nodes; those within a connected family may be left out."""
     index = nodes.select("id", "n", F.posexplode("bands").alias("at", "band"))
     hubs = index.groupBy("band").agg(F.min_by("id", F.xxhash64("id", "band")).alias("hub"), F.count("*").alias("held")).where("held > 1").drop("held")
     shared = index.join(hubs, "band").checkpoint()
@@ -181,9 +176,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     x, y = sides.alias("x"), sides.alias("y")
     once = "array_position(zip_with(x.bands, y.bands, (p, q) -> p = q), true) = x.at + 1"  # this is the first band that they share
     apart = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & F.expr(fits("x.n", "y.n")) & F.expr(alike("x.bits", "y.bits")) & F.expr(once))
-    links = links.union(_links(apart.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), nodes, documents))
+    return links.union(_links(apart.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), nodes, documents))
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every row of ``documents`` (doc_id, text).
+
+    Documents link at a Jaccard similarity of 85% of their distinct five-word shingles; a
+    shorter text is one shingle. ``component_id`` is the smallest doc_id that links
+    reach, and ``kept`` marks the rows that bear it. A null, empty or blank text
+    has no shingles and links with nothing. Repeated rows link with each other. A
+    null doc_id is kept only if no linked row has an id. Other columns are ignored.
+    """
+    checkpoint_root(documents.sparkSession)
+    with short_lived_shuffles(documents.sparkSession):
+        rows, nodes = _rows_and_nodes(documents)
+        roots = connected_components(_all_links(nodes, documents)).checkpoint()
 
-    named = nodes.select("id", "node", "first").join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    named = nodes.select("id", "node", "first").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     names = named.groupBy("root").agg(F.min("first").alias("named"))
     labels = named.join(names, "root").select("node", F.col("named.doc_id").alias("component"))
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component"))
