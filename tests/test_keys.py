@@ -74,6 +74,9 @@ KEYS = {
     "stat_quantiles_approx": ["stat_name", "stat_date"],
     "margin_ratings": ["team_id", "season"],
     "elo_ratings": ["team_id", "season"],
+    "adjusted_efficiency": ["team_id", "season"],
+    "alias_proposals": ["league", "spelling"],
+    "stat_win_value": ["season", "stat_name"],
     "stat_stream_load": ["team_id", "stat_name", "stat_date"],
     "live_scoreboard": ["url", "row_pos"],
     "incremental_page_load": ["table_name"],
