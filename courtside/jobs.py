@@ -305,13 +305,13 @@ def elo_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 def win_model_fit(spark: SparkSession, base: str) -> DataFrame:
     """Win probability of the home or favoured team from prior-season ratings; held-out season scores."""
-    games = _games(spark, base)
+    games = _games(spark, base).checkpoint()  # each pass of the fit reads them again
     return models.win_model_fit(games, ratings.margin_ratings(games))
 
 
 def total_points_model(spark: SparkSession, base: str) -> DataFrame:
     """Game total points from both teams' latest stats and predicted possessions; held-out season scores."""
-    return models.total_points_model(_games(spark, base), _stats(spark, base))
+    return models.total_points_model(_games(spark, base).checkpoint(), _stats(spark, base).checkpoint())
 
 
 def season_power_index(spark: SparkSession, base: str) -> DataFrame:
