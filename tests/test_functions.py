@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.functions import html as H
-from courtside.functions.fields import clean_team_name, implied_spread, page_mmdd, season_start
+from courtside.functions.fields import clean_team_name, extract, implied_spread, page_mmdd, season_start, to_int
 
 
 def one(spark, col, value, schema="x string"):
@@ -86,3 +86,16 @@ def test_loose_html_files_become_archive_rows(spark, tmp_path):
     assert [str(r["page_date"]) for r in rows] == ["2024-03-17", "2024-03-18"]
     assert rows[0]["html"].endswith("</html>") and "\n" in rows[0]["html"]
     assert all(r["kind"] == "slate" and r["fetched_at"] is not None and r["stat_name"] is None for r in rows)
+
+
+def test_nested_readings_compute_a_shared_value_once(spark):
+    deep = to_int(extract(H.text(F.col("x"), ""), r"(\d+)"))
+    plan = spark.createDataFrame([("<b>7</b>",)], "x string").where(deep > 0)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") <= 2  # the filter and the null check it implies
+    assert one(spark, deep, "<b>7</b>") == 7
+
+
+def test_unclosed_table_and_white_space(spark):
+    assert one(spark, H.table_by_id(F.col("x"), "t"), '<p><table id="t"><tr><td>a') == '<table id="t"><tr><td>a'
+    assert one(spark, H.first_table(F.col("x")), "<p>no") is None
+    assert one(spark, H.ustrip(F.col("x")), "\u00a0\t a b\u2003\n") == "a b"
