@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators import current
+from courtside.plans import audit
 from courtside.plans.slate import slate_games
 from courtside.plans.stats import stat_rows
 from courtside.sources.tables import read_pages
@@ -44,6 +45,13 @@ def test_stat_rows_cut_each_page_into_rows_once(spark, archive):
     assert [(r["team"], r["value"]) for r in rows.collect()] == [("A", "5%")]
 
 
+def test_alias_proposals_read_pages_once(spark, archive):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    found = audit.alias_proposals(stat_rows(read_pages(spark, archive)).withColumn("team_id", F.lit(None).cast("bigint")))
+    assert row_cuts(found) == 0  # what is left reads kept lists
+    assert [(r["spelling"], r["pages"], r["team_ids"]) for r in found.collect()] == [("A", 1, [])]
+
+
 def test_newest_fetches_are_sent_as_one_bitmap_for_each_file(spark, archive, monkeypatch):
     pages = read_pages(spark, archive)
     assert current._newest_places(pages, None).count() == 1
