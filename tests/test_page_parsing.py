@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from courtside import jobs, schemas
 from courtside.operators import current
 from courtside.plans import audit
 from courtside.plans.slate import slate_games
@@ -52,6 +53,20 @@ def test_alias_proposals_read_pages_once(spark, archive):
     assert [(r["spelling"], r["pages"], r["team_ids"]) for r in found.collect()] == [("A", 1, [])]
 
 
+@pytest.fixture
+def league(spark, archive):
+    spark.createDataFrame([(0, "A"), (1, "B")], schemas.TEAMS).write.parquet(f"{archive}/teams.parquet")
+    spark.createDataFrame([], schemas.TEAM_ALIASES).write.parquet(f"{archive}/team_aliases.parquet")
+    spark.createDataFrame([], schemas.ARENAS).write.parquet(f"{archive}/arenas.parquet")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    return archive
+
+
+def test_tournament_and_conference_jobs_read_slates_once(spark, league):
+    assert row_cuts(jobs.tournament_results(spark, league)) == 0
+    assert row_cuts(jobs.conference_standings(spark, league)) == 0
+
+
 def test_newest_fetches_are_sent_as_one_bitmap_for_each_file(spark, archive, monkeypatch):
     pages = read_pages(spark, archive)
     assert current._newest_places(pages, None).count() == 1
