@@ -67,6 +67,12 @@ def test_tournament_and_conference_jobs_read_slates_once(spark, league):
     assert row_cuts(jobs.conference_standings(spark, league)) == 0
 
 
+def test_win_streaks_read_slates_once(spark, league):
+    streaks = jobs.longest_win_streak(spark, league)
+    assert row_cuts(streaks) == 1
+    assert sorted((r["team_id"], r["longest_streak"], str(r["streak_end"])) for r in streaks.collect()) == [(0, 1, "2025-01-18"), (1, 0, "None")]
+
+
 def test_newest_fetches_are_sent_as_one_bitmap_for_each_file(spark, archive, monkeypatch):
     pages = read_pages(spark, archive)
     assert current._newest_places(pages, None).count() == 1
