@@ -99,3 +99,17 @@ def test_unclosed_table_and_white_space(spark):
     assert one(spark, H.table_by_id(F.col("x"), "t"), '<p><table id="t"><tr><td>a') == '<table id="t"><tr><td>a'
     assert one(spark, H.first_table(F.col("x")), "<p>no") is None
     assert one(spark, H.ustrip(F.col("x")), "\u00a0\t a b\u2003\n") == "a b"
+
+
+@pytest.mark.parametrize("page,table", [
+    ("<p>x<TABLE a><tr><td>1</TABLE ><table>2</table>", "<TABLE a><tr><td>1</TABLE >"),
+    ("<table>1</tables></table", "<table>1</tables></table"),
+    ("</table><table>1</table>2", "<table>1</table>"), ("<tables>1</table>", None), (None, None)])
+def test_first_table_ends_at_its_closing_tag(spark, page, table):
+    assert one(spark, H.first_table(F.col("x")), page) == table
+
+
+@pytest.mark.parametrize("page,clean", [
+    ("a<!-- <td> -->b", "ab"), ("a<SCRIPT>x</script >b", "ab"), ("a<Style>x\n</STYLE>b", "ab"), ("a<span>b</span>", "a<span>b</span>"), (None, None)])
+def test_noise_is_removed_however_it_is_written(spark, page, clean):
+    assert one(spark, H.strip_noise(F.col("x")), page) == clean

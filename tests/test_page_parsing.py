@@ -46,6 +46,18 @@ def test_stat_rows_cut_each_page_into_rows_once(spark, archive):
     assert [(r["team"], r["value"]) for r in rows.collect()] == [("A", "5%")]
 
 
+def test_plain_stat_cells_are_taken_as_they_are(spark, tmp_path):
+    # A made-up page with plain cells and marked-up ones.
+    cells = [("1", " A ", "5%"), ("<b>2</b>", "B &amp; C", "<i>6</i> %"), ("+3", "<a>D</a> E", " 7 "), ("x", "", "--")]
+    page = "<table><tr><th>Rank</th><th>Team</th><th>2025</th></tr>" + "".join(f"<tr><td>{r}</td><td>{t}</td><td>{v}</td></tr>" for r, t, v in cells) + "</table>"
+    spark.createDataFrame([("stat", "http://x/stat/s?lg=0", "s", page)], "kind string, url string, stat_name string, html string").selectExpr(
+        "kind", "url", "date'2025-01-18' page_date", "stat_name", "timestamp_ntz'2025-01-19 06:00:00' fetched_at", "html").write.parquet(f"{tmp_path}/raw_pages.parquet")
+    rows = stat_rows(read_pages(spark, str(tmp_path)))
+    assert [(r["rank"], r["team"], r["value"]) for r in rows.orderBy("row_pos").collect()] == [(1, "A", "5%"), (2, "B & C", "6%"), (3, "D E", "7"), (None, "", "--")]
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN (NOT Contains(__c") == 2
+
+
 def test_alias_proposals_read_pages_once(spark, archive):
     spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
     found = audit.alias_proposals(stat_rows(read_pages(spark, archive)).withColumn("team_id", F.lit(None).cast("bigint")))
