@@ -9,8 +9,8 @@ from courtside import jobs, schemas
 from courtside.operators import current
 from courtside.plans import audit
 from courtside.plans.slate import slate_games
-from courtside.plans.stats import stat_rows
-from courtside.sources.tables import read_pages
+from courtside.plans.stats import build_team_stats, stat_rows
+from courtside.sources.tables import Inputs, read_pages
 
 # Made-up pages for these tests.
 SLATE = ('<div class="lh12">Games for Saturday, January 18th</div><table id="fanmatch-table"><tbody><tr>'
@@ -93,3 +93,9 @@ def test_newest_fetches_are_sent_as_one_bitmap_for_each_file(spark, archive, mon
     monkeypatch.setattr(current, "MAX_BITMAPS", 0)
     current._newest_places.cache_clear()
     assert sorted(map(str, current.current_pages(pages).select("url", "fetched_at").collect())) == newest
+
+
+def test_team_stats_sort_rows_once(spark, league):
+    found = build_team_stats(Inputs(spark, league))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Sort [team_id") == 1
+    assert [(r["team_id"], r["stat_value"]) for r in found.collect()] == [(0, 5.0)]
