@@ -97,14 +97,14 @@ def latest_stats_before(games: DataFrame, stats: DataFrame) -> DataFrame:
 
 def total_points_model(games: DataFrame, stats: DataFrame, holdout: int = HOLDOUT_SEASONS) -> DataFrame:
     """Per season: games, RMSE and mean absolute error of the fitted total-points model."""
-    feats = latest_stats_before(games, stats)
+    feats = latest_stats_before(games, stats).checkpoint()  # read for either side
     stat_cols = list(WIDE_NAMES.values())
     one = feats.where(F.col("side") == 1).select("game_id", *[F.col(c).alias(f"w_{c}") for c in stat_cols])
     two = feats.where(F.col("side") == 2).select("game_id", *[F.col(c).alias(f"l_{c}") for c in stat_cols])
     cols = [f"w_{c}" for c in stat_cols] + [f"l_{c}" for c in stat_cols] + ["predicted_possessions"]
     g = (games.select("game_id", "season", F.col("game_total").cast("double").alias("label"),
                       F.col("predicted_possessions").cast("double").alias("predicted_possessions"))
-         .join(one, "game_id").join(two, "game_id").dropna(subset=cols + ["label"]))
+         .join(one, "game_id").join(two, "game_id").dropna(subset=cols + ["label"])).checkpoint()  # each pass of the fit reads them again
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(g)
     train, test, held = _split(data, holdout)
     model = LinearRegression(maxIter=100, regParam=0.0).fit(train)
