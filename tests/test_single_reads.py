@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 from courtside import schemas
 from courtside.plans import reports
 from courtside.plans.models import total_points_model
+from courtside.session import new_workspace
+from courtside.streaming.pages import SCOREBOARD_READS, PageStreamLoad, landed_pages
+
+
+def test_scoreboard_stream_keeps_only_what_it_shows(spark, archive):
+    """A made-up slate, streamed into the scoreboard."""
+    from test_matchups import TEAMS, result, slate
+
+    page = slate("2024-03-17", "Sunday, March 17th", "2024-03-18 01:00:00", result("Alder", 70, "Birch", 60, 1))
+    base, root = archive([page], TEAMS), new_workspace(spark, "narrow")
+    load = PageStreamLoad(spark, root, base, tables=("live_scoreboard",))
+    load.run(landed_pages(base))
+    assert set(spark.read.parquet(f"{root}/parsed/slate_games").columns) == {*SCOREBOARD_READS, "month", "batch"}
+    assert [(r.completed, r.score1, r.score2) for r in load.scoreboard.read().collect()] == [(True, 70, 60)]
 
 
 def test_total_points_model_reads_every_stat_once(spark):
